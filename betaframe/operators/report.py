@@ -94,29 +94,22 @@ def report_lines(report: DataFrame, null_text: str = "N/A") -> DataFrame:
     Returns ``study_id, line_no, line``.
     """
 
-    def field(c: str) -> F.Column:
-        return F.coalesce(shortest_double_text(F.col(c)), F.lit(null_text))
-
     def text(c: str) -> F.Column:
         # Names holding a comma or a quote are quoted as CSV requires.
         v = F.coalesce(F.col(c), F.lit(null_text))
         needs = v.rlike('[",\r\n]')
         return F.when(needs, F.concat(F.lit('"'), F.regexp_replace(v, '"', '""'), F.lit('"'))).otherwise(v)
 
+    # The five numbers go through one lambda, so the formatting expression is
+    # built once rather than once per column.
+    numbers = F.transform(
+        F.array("beta_10y", "beta_5y", "beta_3y", "weighted_beta", "relevered_beta"),
+        lambda x: F.coalesce(shortest_double_text(x), F.lit(null_text)),
+    )
     body = report.select(
         "study_id",
         "ordinal",
-        F.concat_ws(
-            ",",
-            text("name"),
-            text("row_type"),
-            field("beta_10y"),
-            field("beta_5y"),
-            field("beta_3y"),
-            field("weighted_beta"),
-            field("relevered_beta"),
-            text("method"),
-        ).alias("line"),
+        F.concat_ws(",", text("name"), text("row_type"), numbers, text("method")).alias("line"),
     )
     numbered = body.withColumn("line_no", (F.row_number().over(Window.partitionBy("study_id").orderBy("ordinal", "line")) + 1))
     header = report.select("study_id").distinct().select("study_id", F.lit(1).alias("line_no"), F.lit(CSV_HEADER).alias("line"))

@@ -7,7 +7,7 @@ Spark plan serves every result that needs it. Every relation carries
 the rules of a single study.
 
 The relations that many results share (clean prices, the price steps,
-the panel, the weekly returns and the fits) are written to the session's reliable checkpoint
+the panel, the weekly returns and the fits) are written as Parquet under a fresh folder of the session's checkpoint
 folder when first built (``materialize=True``, the default). That keeps
 every later plan small instead of repeating the whole upstream plan in each
 branch that uses it, and it cuts the lineage, so a lost executor costs a
@@ -29,7 +29,7 @@ from betaframe.operators import report as R
 from betaframe.operators import returns as T
 from betaframe.operators import sampling as S
 from betaframe.params import DEFAULT_PARAMS, BetaParams
-from betaframe.plans.session import checkpoint_root
+from betaframe.plans.session import run_folder
 from betaframe.sources import capital as K
 from betaframe.sources import quotes as Q
 from betaframe.sources.tables import StudyTables
@@ -38,16 +38,35 @@ from betaframe.sources.tables import StudyTables
 class BetaStudy:
     """All relations of a beta study run over a set of studies."""
 
-    def __init__(self, tables: StudyTables, params: BetaParams = DEFAULT_PARAMS, materialize: bool = True):
+    def __init__(
+        self,
+        tables: StudyTables,
+        params: BetaParams = DEFAULT_PARAMS,
+        materialize: bool = True,
+        prices: DataFrame | None = None,
+        capital: DataFrame | None = None,
+    ):
+        """``prices`` (``study_id, series, obs_date, price, is_benchmark``) and
+        ``capital`` (as made by :func:`betaframe.sources.capital.capital_ingest`)
+        replace the ingestion of quotes and capital lines when the inputs come
+        already typed; the price bounds and start date still apply.
+        """
         self.tables = tables
         self.params = params
         self.materialize = materialize
+        self._prices = prices
+        self._capital = capital
+        self._scratch: str | None = None
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def _keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as Parquet under this run's scratch folder and read it back."""
         if not self.materialize:
             return df
-        checkpoint_root(df.sparkSession)
-        return df.checkpoint(eager=True)
+        if self._scratch is None:
+            self._scratch = run_folder(df.sparkSession, "study")
+        path = f"{self._scratch}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
 
     # Ingestion -----------------------------------------------------------
 
@@ -68,7 +87,9 @@ class BetaStudy:
     @cached_property
     def clean(self) -> DataFrame:
         """Clean prices: ``study_id, series, obs_date, price, is_benchmark, row_no``."""
-        return self._keep(Q.clean_prices(self.classified))
+        if self._prices is not None:
+            return self._keep(Q.typed_prices(self._prices, self.params), "clean")
+        return self._keep(Q.clean_prices(self.classified), "clean")
 
     @cached_property
     def rejected(self) -> DataFrame:
@@ -76,6 +97,8 @@ class BetaStudy:
 
     @cached_property
     def capital(self) -> DataFrame:
+        if self._capital is not None:
+            return self._capital
         return K.capital_ingest(self.tables.capital_rows)
 
     # Panel ---------------------------------------------------------------
@@ -94,7 +117,7 @@ class BetaStudy:
 
     @cached_property
     def steps(self) -> DataFrame:
-        return self._keep(P.price_steps(self.kept, self.calendar))
+        return self._keep(P.price_steps(self.kept, self.calendar), "steps")
 
     @cached_property
     def coverage(self) -> DataFrame:
@@ -107,7 +130,7 @@ class BetaStudy:
     @cached_property
     def panel(self) -> DataFrame:
         """``study_id, series, obs_date, price, is_filled, is_benchmark``."""
-        return self._keep(P.study_panel(self.steps, self.calendar, self.starts))
+        return self._keep(P.study_panel(self.steps, self.calendar, self.starts), "panel")
 
     @cached_property
     def dates(self) -> DataFrame:
@@ -129,7 +152,7 @@ class BetaStudy:
 
     @cached_property
     def returns(self) -> DataFrame:
-        return self._keep(T.weekly_returns(self.panel, self.samples))
+        return self._keep(T.weekly_returns(self.panel, self.samples), "returns")
 
     @cached_property
     def verdicts(self) -> DataFrame:
@@ -151,7 +174,7 @@ class BetaStudy:
 
     @cached_property
     def fits(self) -> DataFrame:
-        return self._keep(G.ols_fits(self.moments, self.params.se_ddof))
+        return self._keep(G.ols_fits(self.moments, self.params.se_ddof), "fits")
 
     @cached_property
     def betas(self) -> DataFrame:

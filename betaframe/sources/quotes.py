@@ -128,6 +128,25 @@ def clean_prices(classified: DataFrame) -> DataFrame:
     )
 
 
+def typed_prices(prices: DataFrame, params: BetaParams = DEFAULT_PARAMS) -> DataFrame:
+    """Clean prices from an already typed price table.
+
+    ``prices`` holds ``study_id, series, obs_date, price, is_benchmark``. The
+    price bounds and the start date apply as to quote cells; a date repeated
+    within a series keeps its largest price, so the result is one row per
+    study, series and date.
+    """
+    keep = (F.col("price") > F.lit(params.min_price)) & (F.col("price") < F.lit(params.max_price)) & F.col("obs_date").isNotNull()
+    if params.start_date is not None:
+        keep = keep & (F.col("obs_date") >= F.lit(params.start_date))
+    return (
+        prices.filter(keep)
+        .groupBy("study_id", "series", "obs_date")
+        .agg(F.max("price").alias("price"), F.max("is_benchmark").alias("is_benchmark"))
+        .withColumn("row_no", F.lit(None).cast("int"))
+    )
+
+
 def rejected_quotes(classified: DataFrame, clean: DataFrame) -> DataFrame:
     """In-force cells the cleaning rules reject, one row per ``quote_id``.
 
