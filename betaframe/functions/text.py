@@ -9,32 +9,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number, optionally signed, optionally with an exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-# Day/month/four-digit year, leading zeros optional.
-DMY_PATTERN = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+# Characters a plain decimal number may hold: digits, a sign, a point, an exponent.
+DECIMAL_CHARS = "0123456789+-.eE"
+# White space stripped from both ends of a cell: blank, tab, line breaks, form feed, vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
 
 
 def strip_ws(col: Column) -> Column:
     """Remove leading and trailing white space, tabs and line breaks included."""
-    return F.regexp_replace(col, r"^\s+|\s+$", "")
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def parse_dmy_date(text: Column, date_format: str = "d/M/yyyy") -> Column:
-    """Trimmed day/month/year text as a date; NULL when it is not a real date."""
-    t = strip_ws(text)
-    return F.when(t.rlike(DMY_PATTERN), F.try_to_date(t, date_format))
+    """Trimmed day/month/four-digit-year text as a date; NULL when it is not a real date.
+
+    The pattern accepts one or two digits for day and month and exactly a
+    four-digit year, and rejects impossible dates such as 31/02/2016.
+    """
+    return F.try_to_date(strip_ws(text), date_format)
 
 
 def parse_decimal(text: Column) -> Column:
     """Trimmed decimal text as a finite double; NULL otherwise.
 
-    ``try_cast`` alone would accept ``NaN``, ``inf`` and suffixes such as
-    ``1d``, so the text is checked against a numeric pattern first.
+    ``try_cast`` alone would accept ``NaN``, ``Infinity`` and suffixes such
+    as ``1d``, so the text must consist of decimal characters only; grouping
+    commas make it unparseable. The check is a character translation, far
+    cheaper than a regular expression on the widest table.
     """
     t = strip_ws(text)
-    v = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    v = F.when(F.translate(t, DECIMAL_CHARS, "") == "", t.try_cast("double"))
+    return F.when((v < F.lit(float("inf"))) & (v > F.lit(float("-inf"))), v)
 
 
 def parse_percent(text: Column) -> Column:

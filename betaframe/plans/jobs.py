@@ -35,12 +35,34 @@ def _study(spark: SparkSession, tables_dir: str, params: BetaParams = DEFAULT_PA
     return pipeline.BetaStudy(StudyTables.read(spark, tables_dir), params)
 
 
+STUDY_RESULTS: dict = {}
+
+
+def _study_result(fn):
+    """Register ``fn(study)`` and return the job ``(spark, tables_dir)`` built on it."""
+    STUDY_RESULTS[fn.__name__] = fn
+
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(_study(spark, tables_dir))
+
+    job.__name__ = fn.__name__
+    job.__qualname__ = fn.__qualname__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+def study_result(study: "pipeline.BetaStudy", name: str) -> DataFrame:
+    """Result ``name`` of an already built study, as the job of that name returns it."""
+    return STUDY_RESULTS[name](study)
+
+
 # Ingestion ------------------------------------------------------------------
 
 
-def series_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def series_layout(s: "pipeline.BetaStudy") -> DataFrame:
     """Sheet column in force of every universe series of every study."""
-    return _study(spark, tables_dir).layout.select("study_id", "series", "col_idx", "n_columns", "found")
+    return s.layout.select("study_id", "series", "col_idx", "n_columns", "found")
 
 
 def quote_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,9 +71,10 @@ def quote_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.ingest_quotes(StudyTables.read(spark, tables_dir), out)
 
 
-def rejected_quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def rejected_quotes(s: "pipeline.BetaStudy") -> DataFrame:
     """In-force quote cells the cleaning rules reject, with the reason."""
-    return _study(spark, tables_dir).rejected
+    return s.rejected
 
 
 def capital_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,15 +124,15 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.late_arrivals(read_table(spark, tables_dir, "quotes"))
 
 
-def shadowed_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def shadowed_columns(s: "pipeline.BetaStudy") -> DataFrame:
     """Older copies of a series further left in a sheet against the copy in force."""
-    s = _study(spark, tables_dir)
     return D.shadowed_columns(s.tables.quotes, s.tables.studies, s.universe, s.layout)
 
 
-def sheet_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def sheet_quality_scorecard(s: "pipeline.BetaStudy") -> DataFrame:
     """Per study: in-force cells used and rejected by reason, unmatched headers."""
-    s = _study(spark, tables_dir)
     return D.sheet_quality_scorecard(s.tables.studies, s.tables.quotes, s.universe, s.layout, s.clean, s.rejected)
 
 
@@ -122,107 +145,118 @@ def study_input_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Panel ----------------------------------------------------------------------
 
 
-def short_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def short_series(s: "pipeline.BetaStudy") -> DataFrame:
     """Clean rows per study series and whether the series is long enough."""
-    return _study(spark, tables_dir).shorts
+    return s.shorts
 
 
-def coverage_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def coverage_dates(s: "pipeline.BetaStudy") -> DataFrame:
     """Per study calendar date: stocks priced and whether the date is kept."""
-    return _study(spark, tables_dir).coverage.drop("idx")
+    return s.coverage.drop("idx")
 
 
-def study_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def study_panel(s: "pipeline.BetaStudy") -> DataFrame:
     """The aligned, carried-forward daily panel of every study."""
-    return _study(spark, tables_dir).panel.drop("is_benchmark")
+    return s.panel.drop("is_benchmark")
 
 
-def panel_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def panel_profile(s: "pipeline.BetaStudy") -> DataFrame:
     """Clean rows, panel size and range, and filled rows per study series."""
-    s = _study(spark, tables_dir)
     return P.panel_profile(s.panel, s.shorts)
 
 
-def panel_wide_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def panel_wide_view(s: "pipeline.BetaStudy") -> DataFrame:
     """The panel in wide form: a map of prices per study and date."""
-    return P.panel_wide_view(_study(spark, tables_dir).panel)
+    return P.panel_wide_view(s.panel)
 
 
-def stale_price_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def stale_price_runs(s: "pipeline.BetaStudy") -> DataFrame:
     """Stretches of five or more panel dates a series only carries forward."""
-    s = _study(spark, tables_dir)
     return P.stale_price_runs(s.steps, s.calendar, s.starts)
 
 
-def benchmark_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def benchmark_coverage(s: "pipeline.BetaStudy") -> DataFrame:
     """Per market index: studies using it and its span of clean prices."""
-    s = _study(spark, tables_dir)
     return D.benchmark_coverage(s.tables.benchmarks, s.tables.studies, s.shorts, s.clean)
 
 
 # Samples and returns --------------------------------------------------------
 
 
-def horizon_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def horizon_windows(s: "pipeline.BetaStudy") -> DataFrame:
     """Trailing window of each study and horizon and the panel dates inside."""
-    s = _study(spark, tables_dir)
     return S.horizon_windows(s.dates, s.params)
 
 
-def weekday_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def weekday_samples(s: "pipeline.BetaStudy") -> DataFrame:
     """Weekly sample dates surviving the window and the strict cadence rule."""
-    return _study(spark, tables_dir).samples.drop("prev_date")
+    return s.samples.drop("prev_date")
 
 
-def weekly_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def weekly_returns(s: "pipeline.BetaStudy") -> DataFrame:
     """Returns of every panel series between consecutive sample dates."""
-    return _study(spark, tables_dir).returns.drop("is_benchmark")
+    return s.returns.drop("is_benchmark")
 
 
-def weekly_returns_loose(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def weekly_returns_loose(s: "pipeline.BetaStudy") -> DataFrame:
     """Weekly returns without the strict cadence rule."""
-    s = _study(spark, tables_dir)
     return T.weekly_returns(s.panel, S.loose_samples(s.windows, s.params)).drop("is_benchmark")
 
 
-def cadence_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def cadence_audit(s: "pipeline.BetaStudy") -> DataFrame:
     """Gaps other than 7 days between consecutive complete return dates."""
-    s = _study(spark, tables_dir)
     return T.cadence_audit(s.returns, s.counts, s.params)
 
 
-def return_date_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def return_date_filters(s: "pipeline.BetaStudy") -> DataFrame:
     """For every sample return date, the rule that removes it, if any."""
-    return T.return_date_filters(_study(spark, tables_dir).verdicts)
+    return T.return_date_filters(s.verdicts)
 
 
-def min_obs_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def min_obs_samples(s: "pipeline.BetaStudy") -> DataFrame:
     """Samples with enough usable return dates."""
-    return _study(spark, tables_dir).samples_kept
+    return s.samples_kept
 
 
-def sample_attrition(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def sample_attrition(s: "pipeline.BetaStudy") -> DataFrame:
     """Dates kept by each stage of every study sample."""
-    s = _study(spark, tables_dir)
     return D.sample_attrition(s.dates, s.windows, s.verdicts, s.params)
 
 
-def beta_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def beta_pairs(s: "pipeline.BetaStudy") -> DataFrame:
     """Stock returns paired with the benchmark return of the same date."""
-    return _study(spark, tables_dir).pairs
+    return s.pairs
 
 
-def return_span_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def return_span_profile(s: "pipeline.BetaStudy") -> DataFrame:
     """Regression dates spanning one week and longer gaps, per sample."""
-    return T.return_span_profile(_study(spark, tables_dir).pairs)
+    return T.return_span_profile(s.pairs)
 
 
 # Regressions ----------------------------------------------------------------
 
 
-def beta_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def beta_fits(s: "pipeline.BetaStudy") -> DataFrame:
     """Least-squares fits with the divisor-n standard error."""
-    return _study(spark, tables_dir).fits
+    return s.fits
 
 
 def study_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,14 +265,16 @@ def study_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipeline.write_fits(_study(spark, tables_dir), out)
 
 
-def beta_fits_textbook(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def beta_fits_textbook(s: "pipeline.BetaStudy") -> DataFrame:
     """Least-squares fits with the textbook standard error."""
-    return G.ols_fits(_study(spark, tables_dir).moments, se_ddof=2)
+    return G.ols_fits(s.moments, se_ddof=2)
 
 
-def beta_fits_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def beta_fits_moments(s: "pipeline.BetaStudy") -> DataFrame:
     """Covariance-over-variance betas with the correlation t statistic."""
-    return G.moment_fits(_study(spark, tables_dir).moments)
+    return G.moment_fits(s.moments)
 
 
 def beta_fits_threshold_p(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,7 +283,8 @@ def beta_fits_threshold_p(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fits.select("study_id", "horizon", "weekday", "series", "t_statistic", "p_value")
 
 
-def auto_method_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def auto_method_fits(s: "pipeline.BetaStudy") -> DataFrame:
     """Fits whose estimator and p-value follow what is installed.
 
     The least-squares path needs nothing beyond Spark, and the exact
@@ -255,21 +292,20 @@ def auto_method_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
     the library cannot be reached the fits fall back to the moment
     estimator with the threshold p-value.
     """
-    s = _study(spark, tables_dir)
     if G.exact_p_available(spark):
         return s.fits
     return G.moment_fits(s.moments, p_mode="threshold")
 
 
-def ols_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def ols_residuals(s: "pipeline.BetaStudy") -> DataFrame:
     """Fitted values, residuals and MSE of every regression observation."""
-    s = _study(spark, tables_dir)
     return G.ols_residuals(s.pairs, s.fits)
 
 
-def method_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def method_comparison(s: "pipeline.BetaStudy") -> DataFrame:
     """Least-squares and moment estimators side by side."""
-    s = _study(spark, tables_dir)
     return G.method_comparison(s.fits, G.moment_fits(s.moments))
 
 
@@ -279,29 +315,31 @@ def student_t_p_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.student_t_p_values(fits)
 
 
-def weekday_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def weekday_matrix(s: "pipeline.BetaStudy") -> DataFrame:
     """Horizon-by-weekday grids of beta, R squared and observations."""
-    s = _study(spark, tables_dir)
     return D.weekday_matrix(s.fits, s.params)
 
 
-def weekday_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def weekday_stability(s: "pipeline.BetaStudy") -> DataFrame:
     """Variation of beta and R squared across weekdays."""
-    s = _study(spark, tables_dir)
     return D.weekday_stability(s.fits, s.params)
 
 
 # Betas ----------------------------------------------------------------------
 
 
-def horizon_betas(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def horizon_betas(s: "pipeline.BetaStudy") -> DataFrame:
     """Mean weekday beta per study, stock and horizon."""
-    return B.horizon_betas(_study(spark, tables_dir).fits)
+    return B.horizon_betas(s.fits)
 
 
-def study_company_betas(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def study_company_betas(s: "pipeline.BetaStudy") -> DataFrame:
     """Horizon betas and the weighted beta per study and stock."""
-    return _study(spark, tables_dir).betas
+    return s.betas
 
 
 def as_of_study_betas(spark: SparkSession, tables_dir: str, as_of: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
@@ -310,93 +348,103 @@ def as_of_study_betas(spark: SparkSession, tables_dir: str, as_of: dt.datetime =
     return pipeline.as_of_company_betas(t, as_of)
 
 
-def true_weekly_betas(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def true_weekly_betas(s: "pipeline.BetaStudy") -> DataFrame:
     """Horizon and weighted betas from returns spanning exactly 7 days."""
-    return pipeline.true_weekly_betas(_study(spark, tables_dir))
+    return pipeline.true_weekly_betas(s)
 
 
-def beta_horizon_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def beta_horizon_drift(s: "pipeline.BetaStudy") -> DataFrame:
     """Change of each stock's beta from the long horizons to the short one."""
-    return B.beta_horizon_drift(_study(spark, tables_dir).betas)
+    return B.beta_horizon_drift(s.betas)
 
 
-def cross_study_ticker_betas(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def cross_study_ticker_betas(s: "pipeline.BetaStudy") -> DataFrame:
     """Spread of a ticker's weighted beta across studies."""
-    return B.cross_study_ticker_betas(_study(spark, tables_dir).betas)
+    return B.cross_study_ticker_betas(s.betas)
 
 
-def universe_beta_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def universe_beta_quantiles(s: "pipeline.BetaStudy") -> DataFrame:
     """Approximate deciles of all weighted betas."""
-    return B.universe_beta_quantiles(_study(spark, tables_dir).betas)
+    return B.universe_beta_quantiles(s.betas)
 
 
 # Comparables and report -----------------------------------------------------
 
 
-def asset_betas_all(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def asset_betas_all(s: "pipeline.BetaStudy") -> DataFrame:
     """Unlevered beta of every member with a beta and a capital line."""
-    s = _study(spark, tables_dir)
     return C.asset_betas_all(s.tables.members, s.betas, s.capital)
 
 
-def study_peers(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def study_peers(s: "pipeline.BetaStudy") -> DataFrame:
     """Each peer's leverage, asset beta and relevered beta."""
-    return _study(spark, tables_dir).peers
+    return s.peers
 
 
-def study_peer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def study_peer_stats(s: "pipeline.BetaStudy") -> DataFrame:
     """Industry statistics of each study's peers."""
-    return _study(spark, tables_dir).peer_stats
+    return s.peer_stats
 
 
-def study_blends(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def study_blends(s: "pipeline.BetaStudy") -> DataFrame:
     """The five recommended blends per study."""
-    return _study(spark, tables_dir).blends.drop("position")
+    return s.blends.drop("position")
 
 
-def blend_weight_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def blend_weight_sweep(s: "pipeline.BetaStudy") -> DataFrame:
     """Blended beta for target weights 0 to 1 in steps of 0.05."""
-    s = _study(spark, tables_dir)
     return C.blend_weight_sweep(s.targets, s.peer_stats)
 
 
-def relever_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def relever_sensitivity(s: "pipeline.BetaStudy") -> DataFrame:
     """Peers' mean relevered beta over a grid of target debt-to-equity."""
-    s = _study(spark, tables_dir)
     return C.relever_sensitivity(s.tables.members, s.betas, s.capital, s.peers)
 
 
-def peer_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def peer_histogram(s: "pipeline.BetaStudy") -> DataFrame:
     """Six equal-width bins of each study's relevered peer betas."""
-    return C.peer_histogram(_study(spark, tables_dir).peers)
+    return C.peer_histogram(s.peers)
 
 
-def peer_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def peer_comparison(s: "pipeline.BetaStudy") -> DataFrame:
     """Original against relevered beta per peer, for charting."""
-    return C.peer_comparison(_study(spark, tables_dir).peers)
+    return C.peer_comparison(s.peers)
 
 
-def peer_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def peer_usage(s: "pipeline.BetaStudy") -> DataFrame:
     """Per ticker: studies listing it and studies where it is used as a peer."""
-    s = _study(spark, tables_dir)
     return C.peer_usage(s.tables.members, s.peers)
 
 
-def study_headline(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def study_headline(s: "pipeline.BetaStudy") -> DataFrame:
     """One headline row per study."""
-    s = _study(spark, tables_dir)
     return C.study_headline(s.targets, s.peer_stats, s.blends)
 
 
-def unmatched_members(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def unmatched_members(s: "pipeline.BetaStudy") -> DataFrame:
     """Members that drop out of a study and the first reason why."""
-    s = _study(spark, tables_dir)
     return D.unmatched_members(s.tables.members, s.layout, s.shorts, s.betas, s.capital)
 
 
-def study_run_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+@_study_result
+def study_run_status(s: "pipeline.BetaStudy") -> DataFrame:
     """One status row per study from the complete run."""
-    return _study(spark, tables_dir).run_status
+    return s.run_status
 
 
 def study_beta_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -421,3 +469,20 @@ def study_batch_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All studies run in resumable batches; the final status per study."""
     out = run_folder(spark, "study_batch_resume")
     return pipeline.run_in_batches(StudyTables.read(spark, tables_dir), out)
+
+
+# Results of jobs that also write files or read single tables, computed from
+# an already built study without the files.
+STUDY_RESULTS.update(
+    {
+        "quote_ingest": lambda s: s.clean.select(*pipeline.CLEAN_COLUMNS),
+        "capital_ingest": lambda s: s.capital,
+        "rejected_capital_lines": lambda s: K.rejected_capital_lines(s.tables.capital_rows),
+        "leverage_profile": lambda s: C.leverage_profile(s.tables.members, s.capital),
+        "study_fits": lambda s: s.fits,
+        "beta_fits_threshold_p": lambda s: G.ols_fits(s.moments, p_mode="threshold").select(
+            "study_id", "horizon", "weekday", "series", "t_statistic", "p_value"
+        ),
+        "study_beta_report": lambda s: s.report,
+    }
+)
