@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +58,7 @@ class BetaStudy:
         self._prices = prices
         self._capital = capital
         self._scratch: str | None = None
+        self._cached: list[DataFrame] = []
 
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as Parquet under this run's scratch folder and read it back."""
@@ -68,6 +70,25 @@ class BetaStudy:
         df.write.mode("overwrite").parquet(path)
         return df.sparkSession.read.parquet(path)
 
+    def _cache(self, df: DataFrame) -> DataFrame:
+        """Keep a small relation that many plans share in executor memory.
+
+        These relations hold a few rows per study, sample or date; a lost
+        block is recomputed from the materialized relations they derive from.
+        """
+        if not self.materialize:
+            return df
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        df.count()
+        self._cached.append(df)
+        return df
+
+    def release(self) -> None:
+        """Drop the relations this study keeps in memory."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached = []
+
     # Ingestion -----------------------------------------------------------
 
     @cached_property
@@ -99,13 +120,13 @@ class BetaStudy:
     def capital(self) -> DataFrame:
         if self._capital is not None:
             return self._capital
-        return K.capital_ingest(self.tables.capital_rows)
+        return self._cache(K.capital_ingest(self.tables.capital_rows))
 
     # Panel ---------------------------------------------------------------
 
     @cached_property
     def shorts(self) -> DataFrame:
-        return P.short_series(self.clean, self.params)
+        return self._cache(P.short_series(self.clean, self.params))
 
     @cached_property
     def kept(self) -> DataFrame:
@@ -113,7 +134,7 @@ class BetaStudy:
 
     @cached_property
     def calendar(self) -> DataFrame:
-        return P.study_calendar(self.kept)
+        return self._cache(P.study_calendar(self.kept))
 
     @cached_property
     def steps(self) -> DataFrame:
@@ -121,7 +142,7 @@ class BetaStudy:
 
     @cached_property
     def coverage(self) -> DataFrame:
-        return P.coverage_dates(self.steps, self.calendar, self.params)
+        return self._cache(P.coverage_dates(self.steps, self.calendar, self.params))
 
     @cached_property
     def starts(self) -> DataFrame:
@@ -138,7 +159,7 @@ class BetaStudy:
 
     @cached_property
     def counts(self) -> DataFrame:
-        return T.panel_series_counts(self.shorts, self.starts)
+        return self._cache(T.panel_series_counts(self.shorts, self.starts))
 
     # Samples and returns -------------------------------------------------
 
@@ -148,7 +169,7 @@ class BetaStudy:
 
     @cached_property
     def samples(self) -> DataFrame:
-        return S.weekday_samples(self.windows, self.params)
+        return self._cache(S.weekday_samples(self.windows, self.params))
 
     @cached_property
     def returns(self) -> DataFrame:
@@ -156,7 +177,7 @@ class BetaStudy:
 
     @cached_property
     def verdicts(self) -> DataFrame:
-        return T.date_verdicts(self.returns, self.counts, self.params)
+        return self._cache(T.date_verdicts(self.returns, self.counts, self.params))
 
     @cached_property
     def samples_kept(self) -> DataFrame:
@@ -178,17 +199,17 @@ class BetaStudy:
 
     @cached_property
     def betas(self) -> DataFrame:
-        return B.company_betas(self.fits, self.params)
+        return self._cache(B.company_betas(self.fits, self.params))
 
     # Comparables ---------------------------------------------------------
 
     @cached_property
     def targets(self) -> DataFrame:
-        return C.target_betas(self.tables.members, self.betas)
+        return self._cache(C.target_betas(self.tables.members, self.betas))
 
     @cached_property
     def peers(self) -> DataFrame:
-        return C.study_peers(self.tables.members, self.betas, self.capital)
+        return self._cache(C.study_peers(self.tables.members, self.betas, self.capital))
 
     @cached_property
     def peer_stats(self) -> DataFrame:
