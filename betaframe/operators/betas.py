@@ -28,8 +28,8 @@ def company_betas(fits: DataFrame, params: BetaParams = DEFAULT_PARAMS) -> DataF
     """Horizon betas side by side and their weighted combination.
 
     The weighted beta needs every horizon; weights are not rescaled when one
-    is missing. The sum runs from the shortest horizon to the longest, the
-    order of the published method's arithmetic.
+    is missing. The sum runs from the shortest horizon to the longest, so
+    the rounding matches the usual 0.5*3y + 0.25*5y + 0.25*10y form.
 
     Returns ``study_id, series, beta_<h>y`` for each horizon, ``weighted_beta``;
     one row per study and stock with at least one fit.

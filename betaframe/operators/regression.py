@@ -50,7 +50,7 @@ def ols_fits(moments: DataFrame, se_ddof: int = 0, p_mode: str = "student_t") ->
     ``beta = Sxy/Sxx``, ``alpha = mean(y) - beta*mean(x)``,
     ``r_squared = Sxy^2/(Sxx*Syy)``. The slope's standard error is
     ``sqrt(SSE/(n - se_ddof)/Sxx)`` with ``SSE = max(Syy - Sxy^2/Sxx, 0)``;
-    ``se_ddof = 0`` is the divisor-n form of the published method and 2 the
+    ``se_ddof = 0`` is the divisor-n form (the default) and 2 the
     textbook one. ``t = beta/se``; the p-value is two-sided Student-t with
     n - 2 degrees of freedom (``p_mode='threshold'`` gives 0.0001 when
     |t| > 2, else 0.05). A constant benchmark (Sxx = 0) leaves every

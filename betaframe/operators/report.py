@@ -24,7 +24,7 @@ REPORT_COLUMNS = [
     "method",
 ]
 
-# Header of the published report CSV, in column order.
+# Header of the report CSV, in column order.
 CSV_HEADER = "Company,Type,10Y_Beta,5Y_Beta,3Y_Beta,Weighted_Beta,Relevered_Beta,Regression_Method"
 
 

@@ -1,7 +1,7 @@
 """Parameters of a beta study.
 
-Every threshold the study applies lives here, with the value used by the
-published beta-estimation method as its default, so that a study can be rerun
+Every threshold the study applies lives here, with the customary value of
+the weekly beta method as its default, so that a study can be rerun
 with other rules without touching the operators.
 """
 

@@ -1,4 +1,4 @@
-"""Ready-to-run jobs, one per published result, each taking (spark, tables_dir).
+"""Ready-to-run jobs, one per study result, each taking (spark, tables_dir).
 
 ``tables_dir`` is a folder holding the study tables as Parquet files (see
 :mod:`betaframe.sources.tables`). Each job builds the plan of its result

@@ -1,4 +1,4 @@
-"""The published peer analysis: weighted betas, relevered betas, statistics and blends."""
+"""A worked peer analysis: weighted betas, relevered betas, statistics and blends."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,7 +45,7 @@ def golden(spark):
         [(0, h, 0, f"{c[0]} Equity", b) for c in COMPANIES for h, b in zip((10, 5, 3), c[4:7])],
         "study_id bigint, horizon int, weekday int, series string, beta double",
     )
-    # A blank first line, as in the published capital file.
+    # A blank first line, as capital files often start.
     rows = [(100, 0, 2, "", "", "")] + [
         (i, 0, i + 3, f" {c[0]} Company " if i == 0 else f"{c[0]} Company", c[1], c[2]) for i, c in enumerate(COMPANIES)
     ]
