@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from betaframe.functions.joins import broadcast_bounded, table_rows
 from betaframe.functions.text import parse_decimal, parse_dmy_date
 from betaframe.params import DEFAULT_PARAMS, BetaParams
 
@@ -77,11 +78,16 @@ def in_force_cells(quotes: DataFrame, studies: DataFrame, members: DataFrame) ->
 
     Returns the quote columns plus ``study_id`` and ``is_benchmark``. Repeated
     deliveries of a cell are still present.
+
+    The in-force headers hold at most one row per universe series, so their
+    row count is bounded by the members and studies tables; within the
+    broadcast limit they are broadcast and the cells are never shuffled.
     """
     layout = series_layout(quotes, studies, members).filter("found")
     heads = layout.join(studies.select("study_id", "sheet"), "study_id").select(
         "sheet", "series", "col_idx", "study_id", "is_benchmark"
     )
+    heads = broadcast_bounded(heads, table_rows(members, studies))
     return quotes.select("quote_id", "sheet", "series", "col_idx", "row_no", "date_text", "price_text", "loaded_at").join(
         heads, ["sheet", "series", "col_idx"]
     )
@@ -115,16 +121,23 @@ def clean_prices(classified: DataFrame) -> DataFrame:
     wins; repeated deliveries of one cell collapse here too. Partial
     aggregation merges copies before the shuffle.
 
+    The rule is applied inside the aggregate rather than as a filter before
+    it: a filter on ``reason`` would be pushed into the scan with the parse
+    expressions inlined several times over, while the aggregate's input
+    projection parses each cell once. Groups without a usable cell (such as
+    the NULL date of unparseable cells) are dropped afterwards.
+
     Returns ``study_id, series, obs_date, price, is_benchmark, row_no``.
     """
+    ok = F.col("reason").isNull()
     return (
-        classified.filter(F.col("reason").isNull())
-        .groupBy("study_id", "series", "obs_date")
+        classified.groupBy("study_id", "series", "obs_date")
         .agg(
-            F.max_by("price", "row_no").alias("price"),
-            F.max("is_benchmark").alias("is_benchmark"),
-            F.max("row_no").alias("row_no"),
+            F.max_by(F.when(ok, F.col("price")), F.when(ok, F.col("row_no"))).alias("price"),
+            F.max(F.when(ok, F.col("is_benchmark"))).alias("is_benchmark"),
+            F.max(F.when(ok, F.col("row_no"))).alias("row_no"),
         )
+        .filter(F.col("row_no").isNotNull())
     )
 
 
@@ -150,19 +163,24 @@ def typed_prices(prices: DataFrame, params: BetaParams = DEFAULT_PARAMS) -> Data
 def rejected_quotes(classified: DataFrame, clean: DataFrame) -> DataFrame:
     """In-force cells the cleaning rules reject, one row per ``quote_id``.
 
+    One pass over the classified cells: each meets the row kept for its
+    study, series and date (a left join, so cells with an unparseable date
+    find none), and a usable cell with a smaller ``row_no`` than the kept one
+    is 'superseded'. When two studies share a sheet the same cell is in force
+    in both; the row of the smaller ``study_id`` is reported.
+
     Returns ``quote_id, study_id, series, row_no, date_text, price_text, reason``.
     """
     cols = ["quote_id", "study_id", "series", "row_no", "date_text", "price_text", "reason"]
-    bad = classified.filter(F.col("reason").isNotNull()).select(*cols)
     kept = clean.select("study_id", "series", "obs_date", F.col("row_no").alias("kept_row_no"))
-    superseded = (
-        classified.filter(F.col("reason").isNull())
-        .join(kept, ["study_id", "series", "obs_date"])
-        .filter(F.col("row_no") < F.col("kept_row_no"))
-        .withColumn("reason", F.lit("superseded"))
-        .select(*cols)
+    reason = F.coalesce(F.col("reason"), F.when(F.col("row_no") < F.col("kept_row_no"), F.lit("superseded")))
+    flagged = (
+        classified.join(kept, ["study_id", "series", "obs_date"], "left")
+        .withColumn("reason", reason)
+        .filter(F.col("reason").isNotNull())
     )
-    return bad.unionByName(superseded).dropDuplicates(["quote_id"])
+    picked = flagged.groupBy("quote_id").agg(F.min_by(F.struct(*cols[1:]), "study_id").alias("r"))
+    return picked.select("quote_id", *[F.col(f"r.{c}").alias(c) for c in cols[1:]])
 
 
 def quote_ingest(quotes: DataFrame, studies: DataFrame, members: DataFrame, params: BetaParams = DEFAULT_PARAMS) -> DataFrame:
