@@ -20,8 +20,9 @@ from betaframe.params import DEFAULT_PARAMS, BetaParams
 from betaframe.plans.study import BetaStudy
 from betaframe.plans.upsert import StudyTable
 from betaframe.sources import capital as K
+from betaframe.sources import quotes as Q
 from betaframe.sources.report_csv import write_report_csv
-from betaframe.sources.tables import StudyTables
+from betaframe.sources.tables import StudyTables, write_by_study
 
 __all__ = [
     "BetaStudy",
@@ -43,20 +44,23 @@ CLEAN_COLUMNS = ["study_id", "series", "obs_date", "price", "is_benchmark"]
 def ingest_quotes(tables: StudyTables, out_dir: str, params: BetaParams = DEFAULT_PARAMS) -> DataFrame:
     """Write the clean price table and the quarantine of rejected cells.
 
-    Writes ``<out_dir>/clean_prices`` (partitioned by study) and
-    ``<out_dir>/rejected_quotes``; returns the clean table as written.
+    Writes ``<out_dir>/clean_prices`` (partitioned by study, with the sheet
+    ``row_no`` each price came from) and ``<out_dir>/rejected_quotes``; the
+    quarantine is found against the clean table as written, so the clean
+    aggregate runs once. Returns the clean table as written.
     """
-    study = BetaStudy(tables, params)
+    study = BetaStudy(tables, params, materialize=False)
     spark = tables.quotes.sparkSession
-    study.clean.select(*CLEAN_COLUMNS).write.mode("overwrite").partitionBy("study_id").parquet(f"{out_dir}/clean_prices")
-    study.rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_quotes")
-    return spark.read.parquet(f"{out_dir}/clean_prices").select(*CLEAN_COLUMNS)
+    write_by_study(study.clean.select(*CLEAN_COLUMNS, "row_no"), f"{out_dir}/clean_prices", ("series", "obs_date"))
+    written = spark.read.parquet(f"{out_dir}/clean_prices")
+    Q.rejected_quotes(study.classified, written).write.mode("overwrite").parquet(f"{out_dir}/rejected_quotes")
+    return written.select(*CLEAN_COLUMNS)
 
 
 def write_fits(study: BetaStudy, out_dir: str) -> DataFrame:
     """Write the fits table partitioned by study and return it as written."""
     spark = study.tables.quotes.sparkSession
-    study.fits.write.mode("overwrite").partitionBy("study_id").parquet(f"{out_dir}/fits")
+    write_by_study(study.fits, f"{out_dir}/fits", ("horizon", "weekday", "series"))
     return spark.read.parquet(f"{out_dir}/fits").select(*G.FIT_COLUMNS)
 
 
@@ -110,7 +114,7 @@ def run_analysis(
     """
     spark = tables.quotes.sparkSession
     study = BetaStudy(tables, params, materialize=True)
-    study.clean.select(*CLEAN_COLUMNS).write.mode("overwrite").partitionBy("study_id").parquet(f"{out_dir}/clean_prices")
+    write_by_study(study.clean.select(*CLEAN_COLUMNS), f"{out_dir}/clean_prices", ("series", "obs_date"))
     study.rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_quotes")
     study.capital.write.mode("overwrite").parquet(f"{out_dir}/capital")
     K.rejected_capital_lines(tables.capital_rows).write.mode("overwrite").parquet(f"{out_dir}/rejected_capital_lines")

@@ -73,3 +73,21 @@ class StudyTables:
     def with_quotes(self, quotes: DataFrame) -> "StudyTables":
         """The same studies over another set of quote cells."""
         return StudyTables(quotes, self.studies, self.members, self.capital_rows, self.sheet_files, self.benchmarks)
+
+
+def write_by_study(df: DataFrame, path: str, within: tuple[str, ...]) -> None:
+    """Write ``df`` as Parquet partitioned into one folder per ``study_id``, overwriting.
+
+    Rows are first range-partitioned on ``study_id`` and the ``within``
+    columns, so each task holds a contiguous run of studies and writes about
+    one file per study, instead of every task writing a file for every study.
+    Because the range key goes below the study, a study holding a large share
+    of the rows is still split over several tasks.
+    """
+    (
+        df.repartitionByRange("study_id", *within)
+        .sortWithinPartitions("study_id", *within)
+        .write.mode("overwrite")
+        .partitionBy("study_id")
+        .parquet(path)
+    )
