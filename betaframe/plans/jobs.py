@@ -292,7 +292,7 @@ def auto_method_fits(s: "pipeline.BetaStudy") -> DataFrame:
     the library cannot be reached the fits fall back to the moment
     estimator with the threshold p-value.
     """
-    if G.exact_p_available(spark):
+    if G.exact_p_available(s.tables.quotes.sparkSession):
         return s.fits
     return G.moment_fits(s.moments, p_mode="threshold")
 
