@@ -22,6 +22,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from betaframe.functions.joins import broadcast_bounded, table_rows
 from betaframe.operators import betas as B
 from betaframe.operators import comparables as C
 from betaframe.operators import panel as P
@@ -146,7 +147,12 @@ class BetaStudy:
 
     @cached_property
     def starts(self) -> DataFrame:
-        return P.panel_start(self.coverage)
+        """First kept position per study, broadcast to the price steps it cuts.
+
+        It has at most one row per study, so the steps, which may hold one
+        very large study, are never shuffled on ``study_id`` to meet it.
+        """
+        return broadcast_bounded(P.panel_start(self.coverage), table_rows(self.tables.studies))
 
     @cached_property
     def panel(self) -> DataFrame:

@@ -24,19 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = ("quotes", "studies", "members", "capital_rows", "sheet_files", "benchmarks")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` split over at least as many partitions as the cluster has cores.
-
-    A large table scans as thousands of splits and is returned unchanged. A
-    table stored in a few row groups would otherwise run its first stages in
-    a few tasks; it is spread round-robin (a shuffle of that small input only).
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``<folder>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
