@@ -49,3 +49,23 @@ def test_large_study_is_split_and_files_stay_few(spark):
     # Each task holds a contiguous run of studies, so files <= tasks + studies - 1.
     n_files = len(glob.glob(f"{out}/study_id=*/*.parquet"))
     assert n_files <= 8 + 3 - 1
+
+
+def test_quote_cells_meet_broadcast_headers(spark, data_root):
+    import os
+
+    from betaframe.sources import quotes as Q
+    from betaframe.sources.tables import StudyTables
+
+    t = StudyTables.read(spark, os.path.join(data_root, "sf0.001"))
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(Q.in_force_cells(t.quotes, t.studies, t.members))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    cell_joins = [ln for ln in plan.splitlines() if "BroadcastHashJoin [sheet#" in ln and "col_idx#" in ln]
+    assert cell_joins and all("BuildRight" in ln for ln in cell_joins)
+    assert "Exchange hashpartitioning(sheet#" not in plan.split("BroadcastExchange")[0]
