@@ -69,3 +69,24 @@ def test_quote_cells_meet_broadcast_headers(spark, data_root):
     cell_joins = [ln for ln in plan.splitlines() if "BroadcastHashJoin [sheet#" in ln and "col_idx#" in ln]
     assert cell_joins and all("BuildRight" in ln for ln in cell_joins)
     assert "Exchange hashpartitioning(sheet#" not in plan.split("BroadcastExchange")[0]
+
+
+def test_price_steps_meet_broadcast_panel_starts(spark, data_root):
+    import os
+
+    from betaframe.operators import panel as P
+    from betaframe.plans.study import BetaStudy
+    from betaframe.sources.tables import StudyTables
+
+    s = BetaStudy(StudyTables.read(spark, os.path.join(data_root, "sf0.001")), materialize=False)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = _plan(P.study_panel(s.steps, s.calendar, s.starts))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    # The join that cuts each price step at its study's start, keyed on study_id alone.
+    cuts = [ln for ln in plan.splitlines() if "Join [study_id#" in ln and "next_idx#" in ln]
+    assert cuts and all("BroadcastHashJoin" in ln and "BuildRight" in ln for ln in cuts)
