@@ -8,8 +8,9 @@ cells that cannot be used are set aside with a reason.
 
 The plan reads ``quotes`` twice: once for its tiny header projection
 ``(sheet, series, col_idx)``, which collapses to a few rows per sheet before
-any shuffle, and once for the cells, which meet the in-force headers in a
-single equi-join. Exact copies of a delivered cell need no separate
+any shuffle, and once for the cells, which meet the broadcast in-force
+headers in a single equi-join, so the cells themselves are never shuffled
+before the per-date aggregate. Exact copies of a delivered cell need no separate
 de-duplication pass for the clean table, because the final per-date
 aggregate keeps one value per (study, series, date) whatever the copies.
 """
