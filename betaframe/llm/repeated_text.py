@@ -164,7 +164,7 @@ def match_runs(runs: DataFrame, rules: RepeatRules) -> DataFrame:
         fetch = new_text & ((different > 1) | (sizes % 2 == 1))
         late = ~new_text
         bucket = table.column("bucket")[0].as_py()
-        names = keys[fetch].astype(np.int64) << 24 | (bucket & 0xFFFFFF)
+        names = mix(keys[fetch].astype(np.uint64) << np.uint64(32) | np.uint64(bucket)).view(np.int64)
         n_late = len(known_docs) + int(late.sum())
         windows = np.concatenate([known_sizes, sizes[late], sizes[fetch]]) // 2
         return pa.table(

@@ -99,13 +99,15 @@ def late_windows(strings: list[bytes], window: int) -> list[np.ndarray]:
     sampled_at = np.maximum.accumulate(place)
     match = sample[sampled_at] - (np.arange(len(text)) - sampled_at)
 
+    # Windows that begin in a mark or reach into one are none.
+    sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+    place = np.arange(len(text))
+    whole = place + window <= np.repeat(starts + sizes, sizes + 5)
     groups = np.flatnonzero(match[order] < window)
-    first = np.minimum.reduceat(order, groups)
+    first = np.minimum.reduceat(np.where(whole[order], order, len(text)), groups)
     late = np.zeros(len(text), dtype=bool)
     late[order] = order != np.repeat(first, np.diff([*groups, len(order)]))
-    # A match may begin too near the end of its string and reach into the mark after it.
-    sizes = np.fromiter(map(len, strings), np.int64, len(strings))
-    late &= np.arange(len(text)) + window <= np.repeat(starts + sizes, sizes + 5)
+    late &= whole
     found = np.flatnonzero(late)
     bounds = np.searchsorted(found, [*starts, len(text)])
     return [found[a:b] - start for a, b, start in zip(bounds, bounds[1:], starts)]
