@@ -19,6 +19,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 
 from betaframe.llm.run_index import late_windows
 from betaframe.llm.tables import read_table
-from betaframe.llm.text_arrays import RangeHash, mix, text_slices
+from betaframe.llm.text_arrays import RangeHash, mix, small_batches, text_slices
 from betaframe.plans.session import run_folder
 
 
@@ -43,7 +44,7 @@ class RepeatRules:
 
     window: int = 100
     gram: int = 24
-    flush_bytes: int = 16 << 20
+    flush_bytes: int = 8 << 20
     max_group: int = 50_000
 
 
@@ -191,17 +192,19 @@ def fetch_texts(docs: DataFrame, wanted: DataFrame, buckets: int, rules: RepeatR
     runs = runs.agg(F.collect_list(F.struct("start", "windows", "group", "spread")).alias("runs"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found: dict[int, list[tuple[int, int, bytes]]] = {}
-            for doc, text, own in zip(*(batch.column(name) for name in ("doc", "text", "runs"))):
-                doc, body = doc.as_py(), text.as_py().encode()
-                for piece in own.as_py():
-                    place, step = piece["start"] & 0xFFFFFFFF, 1 if piece["spread"] else longest
-                    for at in range(0, piece["windows"], step):
-                        end = min(at + step, piece["windows"]) + rules.window - 1
-                        part = body[place + at : place + end]
-                        deal = xxhash.xxh64_intdigest(part) if piece["spread"] else piece["group"]
-                        found.setdefault(deal % buckets, []).append((doc, piece["start"] + at, part))
+            pieces = batch.column("runs").flatten().flatten()
+            pieces = zip(*(column.to_pylist() for column in pieces))
+            counts = batch.column("runs").value_lengths().to_pylist()
+            for doc, text, count in zip(batch.column("doc").to_pylist(), batch.column("text"), counts):
+                body = text.as_py().encode()
+                for start, windows, group, spread in islice(pieces, count):
+                    place, step = start & 0xFFFFFFFF, 1 if spread else longest
+                    for at in range(0, windows, step):
+                        part = body[place + at : place + min(at + step, windows) + rules.window - 1]
+                        deal = xxhash.xxh64_intdigest(part) if spread else group
+                        found.setdefault(deal % buckets, []).append((doc, start + at, part))
             rows = []
             for bucket, parts in found.items():
                 ids, starts, bodies = zip(*parts)
@@ -285,7 +288,7 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules | None = None) -> DataFra
     at_text = [name.lower() for name in names].index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found = []
             for own, spans in zip(batch.column(at_text), batch.column(len(names))):
                 body = (own.as_py() or "").encode()

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # Odd base of the rolling hash and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
@@ -44,6 +44,13 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tup
         first = end
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, for functions that hold Python objects of all rows of one."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, rows):
+            yield batch.slice(first, rows)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values, so that sums and products of them behave like random ones."""
     values = values ^ (values >> np.uint64(30))

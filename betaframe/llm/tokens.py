@@ -9,16 +9,16 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # Unicode white space, as the tokenizers' own split patterns understand it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
-# Entries held per worker; about 100 MB. A full table starts anew.
-MAX_PIECES = 500_000
+# Entries held per worker; about 200 MB. A full table starts anew.
+MAX_PIECES = 1_000_000
 
 _encoders: dict[str, "PieceEncoder"] = {}
 
@@ -29,7 +29,7 @@ def tokenizer_path(name: str) -> str:
 
 
 class PieceEncoder:
-    """Ids of texts as little-endian unsigned 32-bit integers."""
+    """Ids of texts as unsigned 32-bit integers in the byte order of the machine, which is little-endian."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -37,18 +37,23 @@ class PieceEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        # A tokenizer that drops white space can be cut at every space, which is faster to find.
+        self.drops_space = not self.tokenizer.encode("\n ", add_special_tokens=False).ids
+
+    def _pieces(self, text: str) -> list[str]:
+        return text.split(" ") if self.drops_space else PIECES.findall(text)
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text is empty."""
-        pieces = [PIECES.findall(text or "") for text in texts]
+        pieces = [self._pieces(text or "") for text in texts]
         missing = list(set().union(*pieces).difference(self.known))
         if len(self.known) + len(missing) > MAX_PIECES:
             self.known.clear()
             missing = list(set().union(*pieces))
         for at in range(0, len(missing), 10_000):
             part = missing[at : at + 10_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[piece] = np.array(found.ids, dtype="<u4").tobytes()
+            for piece, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
+                self.known[piece] = array("I", found.ids).tobytes()
         known = self.known.__getitem__
         return [b"".join(map(known, own)) for own in pieces]
 
