@@ -76,12 +76,14 @@ def _window_runs(data: np.ndarray, bounds: np.ndarray, rules: RepeatRules) -> tu
     change = np.concatenate([[True], least[1:] != least[:-1]])
     first = np.flatnonzero(inside & (change | ~np.concatenate([[False], inside[:-1]])))
     last = np.flatnonzero(inside & np.concatenate([change[1:] | ~inside[1:], [True]]))
-    # The smallest sequence stands twice in a run with equal windows.
+    # In a run with equal windows the smallest sequence stands twice, close together, or the run is long.
     seen = np.zeros(len(gram), dtype=bool)
     seen[:count] = gram[:count] == least
     seen[width - 1 :] |= gram[width - 1 :] == least
-    total = np.concatenate([[0], np.cumsum(seen)])
-    twice = (total[last + width] - total[first] > 1) | (last - first >= width)
+    at = np.flatnonzero(seen)
+    at = at[np.argsort(gram[at], kind="stable")]
+    close = (gram[at[1:]] == gram[at[:-1]]) & (np.diff(at) < rules.window)
+    twice = np.isin(least[first], gram[at[1:][close]]) | (last - first >= width)
     return first, last, least[first], hashes.of(first, last + rules.window), twice
 
 

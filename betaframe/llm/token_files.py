@@ -29,28 +29,29 @@ BLOCK_SCHEMA = (
 )
 
 # Byte counts (1 to 4) of the four ranks that a control byte describes.
-_SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+_SIZES = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
 
 
 def encode_block(tokens: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """(table of ids by rank, control bytes, data bytes) of an array of ids."""
-    ids, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    order = np.lexsort((ids, -counts))
-    rank_of = np.empty(len(ids), dtype="<u4")
-    rank_of[order] = np.arange(len(ids))
-    ranks = rank_of[place]
-    size = 1 + (ranks >= 1 << 8) + (ranks >= 1 << 16) + (ranks >= 1 << 24)
-    quads = np.zeros(-(-len(ranks) // 4) * 4, dtype=np.uint8)
-    quads[: len(ranks)] = size - 1
-    control = (quads.reshape(-1, 4) << np.array([0, 2, 4, 6], dtype=np.uint8)).sum(axis=1, dtype=np.uint8)
-    used = np.arange(4) < size[:, None]
+    counts = np.bincount(tokens)
+    ids = np.flatnonzero(counts)
+    order = np.lexsort((ids, -counts[ids]))
+    rank_of = np.zeros(len(counts), dtype="<u4")
+    rank_of[ids[order]] = np.arange(len(ids))
+    ranks = rank_of[tokens]
+    more = (ranks >= 1 << 8).view(np.uint8) + (ranks >= 1 << 16).view(np.uint8) + (ranks >= 1 << 24).view(np.uint8)
+    quads = np.zeros((-(-len(ranks) // 4), 4), dtype=np.uint8)
+    quads.ravel()[: len(ranks)] = more
+    control = quads[:, 0] | quads[:, 1] << 2 | quads[:, 2] << 4 | quads[:, 3] << 6
+    used = np.arange(4, dtype=np.uint8) <= more[:, None]
     return ids[order].astype("<u4").tobytes(), control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
 
 
 def decode_block(ids: bytes, control: bytes, data: bytes, count: int) -> np.ndarray:
     """The ``count`` ids of a block."""
     size = _SIZES[np.frombuffer(control, np.uint8)].ravel()[:count]
-    used = np.arange(4) < size[:, None]
+    used = np.arange(4, dtype=np.uint8) < size[:, None]
     ranks = np.zeros((count, 4), dtype=np.uint8)
     ranks[used] = np.frombuffer(data, np.uint8)
     return np.frombuffer(ids, "<u4")[ranks.view("<u4").ravel()]
