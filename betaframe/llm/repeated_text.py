@@ -87,6 +87,11 @@ def _window_runs(data: np.ndarray, bounds: np.ndarray, rules: RepeatRules) -> tu
     return first, last, least[first], hashes.of(first, last + rules.window), twice
 
 
+def _distinct_places(docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Marks all but repeated places in sorted ones: rows of equal id and text are one document."""
+    return np.concatenate([np.ones(min(1, len(docs)), bool), (docs[1:] != docs[:-1]) | (starts[1:] != starts[:-1])])
+
+
 def _columns(table: pa.Table | pa.RecordBatch, kinds: dict[str, str]) -> list[np.ndarray]:
     return [np.concatenate([np.zeros(0, k), *(np.frombuffer(v.as_py(), k) for v in table.column(n))]) for n, k in kinds.items()]
 
@@ -109,6 +114,7 @@ def window_runs(docs: DataFrame, buckets: int, rules: RepeatRules) -> DataFrame:
         def flush() -> Iterator[pa.RecordBatch]:
             least, texts, docs, starts, sizes = (np.concatenate(column) for column in zip(*held))
             order = np.lexsort((starts, docs))
+            order = order[_distinct_places(docs[order], starts[order])]
             least, texts, docs, starts, sizes = (column[order] for column in (least, texts, docs, starts, sizes))
             known = np.ones(len(texts), dtype=bool)
             known[np.unique(texts, return_index=True)[1]] = False
@@ -157,6 +163,7 @@ def match_runs(runs: DataFrame, rules: RepeatRules) -> DataFrame:
         known_docs, known_starts, known_sizes = _columns(known, {n: RUN_KINDS[n] for n in ("docs", "starts", "sizes")})
         keys, texts, docs, starts, sizes = _columns(table.filter(pc.invert(table.column("known"))), RUN_KINDS)
         order = np.lexsort((starts, docs, texts, keys))
+        order = order[_distinct_places(docs[order], starts[order])]
         keys, texts, docs, starts, sizes = (column[order] for column in (keys, texts, docs, starts, sizes))
         new_key = np.ones(len(keys), dtype=bool)
         new_key[1:] = keys[1:] != keys[:-1]
@@ -230,6 +237,7 @@ def index_texts(fetched: DataFrame, rules: RepeatRules) -> DataFrame:
         body = b"".join(part.as_py() for part in table.column("body"))
         ends = np.cumsum(lengths.astype(np.int64))
         order = np.lexsort((starts, docs))
+        order = order[_distinct_places(docs[order], starts[order])]
         late = late_windows([body[ends[at] - lengths[at] : ends[at]] for at in order], rules.window)
         found = [(docs[at], starts[at] + own) for at, own in zip(order, late) if len(own)]
         doc = np.concatenate([np.zeros(0, np.int64), *(np.full(len(own), doc) for doc, own in found)])
