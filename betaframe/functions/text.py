@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 # Characters a plain decimal number may hold: digits, a sign, a point, an exponent.
 DECIMAL_CHARS = "0123456789+-.eE"
-# White space stripped from both ends of a cell: blank, tab, line breaks, form feed, vertical tab.
-WHITE_SPACE = " \t\n\r\f\u000b"
+# White space stripped from both ends of a cell: all of Unicode's, the non-breaking space
+# (00a0) included, and the separators 1c to 1f.
+WHITE_SPACE = (
+    " \t\n\r\f\u000b\u001c\u001d\u001e\u001f"
+    "\u0085\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_ws(col: Column) -> Column:
@@ -26,7 +30,10 @@ def parse_dmy_date(text: Column, date_format: str = "d/M/yyyy") -> Column:
     The pattern accepts one or two digits for day and month and exactly a
     four-digit year, and rejects impossible dates such as 31/02/2016.
     """
-    return F.try_to_date(strip_ws(text), date_format)
+    # Spark reads a signed year of any length, so other signs than the format's own are ruled out first.
+    t = strip_ws(text)
+    signs = "".join(sorted({c for c in date_format if not c.isalpha()}))
+    return F.when(F.translate(t, "0123456789" + signs, "") == "", F.try_to_date(t, date_format))
 
 
 def parse_decimal(text: Column) -> Column:

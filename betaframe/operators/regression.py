@@ -74,8 +74,10 @@ def ols_fits(moments: DataFrame, se_ddof: int = 0, p_mode: str = "student_t") ->
         p = threshold_p(F.col("t_statistic"))
     else:
         p = student_t_two_sided_p(F.col("t_statistic"), n - 2)
-    zero_se = (F.col("beta_se") == 0) & (F.col("beta") != 0)
-    out = out.withColumn("p_value", F.when(zero_se, F.lit(0.0)).otherwise(p))
+        # A perfect fit has no t-statistic, and its exact p-value is 0.
+        perfect = (F.col("beta_se") == 0) & (F.col("beta") != 0)
+        p = F.when(perfect, F.lit(0.0)).otherwise(p)
+    out = out.withColumn("p_value", p)
     return out.select(
         *GROUP_KEYS,
         F.col("n").cast("bigint").alias("observations"),

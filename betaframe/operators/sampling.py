@@ -101,11 +101,11 @@ def cadence_stages(windows: DataFrame, params: BetaParams = DEFAULT_PARAMS) -> d
 
     Returns the dates of stages ``weekday`` (all window dates on the weekday),
     ``cadence_1`` (first pass, samples with at least 2 dates) and
-    ``cadence_2`` (second pass, samples still holding at least 2 dates).
+    ``cadence_2`` (second pass; samples of fewer than 2 dates are skipped later).
     """
     wd = weekday_dates(windows, params)
     first = _cadence_pass(_at_least(wd, 2), params.step_days)
-    second = _at_least(_cadence_pass(first, params.step_days), 2)
+    second = _cadence_pass(first, params.step_days)
     return {"weekday": wd, "cadence_1": first, "cadence_2": second}
 
 
@@ -120,7 +120,7 @@ def weekday_samples(windows: DataFrame, params: BetaParams = DEFAULT_PARAMS) ->
     Returns ``study_id, horizon, weekday, obs_date, position, prev_date``.
     """
     if params.strict:
-        dates = cadence_stages(windows, params)["cadence_2"]
+        dates = _at_least(cadence_stages(windows, params)["cadence_2"], 2)
     else:
         dates = _at_least(weekday_dates(windows, params), 2)
     return _numbered(dates)

@@ -127,7 +127,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 @_study_result
 def shadowed_columns(s: "pipeline.BetaStudy") -> DataFrame:
     """Older copies of a series further left in a sheet against the copy in force."""
-    return D.shadowed_columns(s.tables.quotes, s.tables.studies, s.universe, s.layout)
+    return D.shadowed_columns(s.tables.quotes, s.tables.studies, s.layout)
 
 
 @_study_result
@@ -283,20 +283,6 @@ def beta_fits_threshold_p(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fits.select("study_id", "horizon", "weekday", "series", "t_statistic", "p_value")
 
 
-@_study_result
-def auto_method_fits(s: "pipeline.BetaStudy") -> DataFrame:
-    """Fits whose estimator and p-value follow what is installed.
-
-    The least-squares path needs nothing beyond Spark, and the exact
-    Student-t p-value needs the Commons Math library that Spark ships; when
-    the library cannot be reached the fits fall back to the moment
-    estimator with the threshold p-value.
-    """
-    if G.exact_p_available(s.tables.quotes.sparkSession):
-        return s.fits
-    return G.moment_fits(s.moments, p_mode="threshold")
-
-
 @_study_result
 def ols_residuals(s: "pipeline.BetaStudy") -> DataFrame:
     """Fitted values, residuals and MSE of every regression observation."""
@@ -447,27 +433,39 @@ def study_run_status(s: "pipeline.BetaStudy") -> DataFrame:
     return s.run_status
 
 
-def study_beta_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The complete study for every study: report rows, with files written."""
-    out = run_folder(spark, "study_beta_report")
+def study_beta_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The complete study for every study: report rows, with files written.
+
+    Without ``out_dir`` this and the jobs below write to a fresh folder. A
+    second run with the same ``out_dir`` overwrites the files of the first.
+    """
+    out = out_dir or run_folder(spark, "study_beta_report")
     return pipeline.run_analysis(StudyTables.read(spark, tables_dir), out).report
 
 
-def report_csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+def report_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each study's report CSV file, written and returned line by line."""
-    out = run_folder(spark, "report_csv_export")
+    out = out_dir or run_folder(spark, "report_csv_export")
     return pipeline.export_report_csv(_study(spark, tables_dir), out)
 
 
-def report_table_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Reports merged study by study into a standing report table."""
-    out = run_folder(spark, "report_table_upsert")
-    return pipeline.upsert_all_reports(StudyTables.read(spark, tables_dir), out)
+def report_table_upsert(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, study_ids: DataFrame | None = None
+) -> DataFrame:
+    """Reports merged into a standing report table: those of ``study_ids``, or of all studies.
+
+    Rows of studies that a run does not cover stay as they are.
+    """
+    out = out_dir or run_folder(spark, "report_table_upsert")
+    return pipeline.upsert_reports(StudyTables.read(spark, tables_dir), out, study_ids)
 
 
-def study_batch_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All studies run in resumable batches; the final status per study."""
-    out = run_folder(spark, "study_batch_resume")
+def study_batch_resume(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All studies run in resumable batches; the final status per study.
+
+    A second run with the same ``out_dir`` skips the studies already finished.
+    """
+    out = out_dir or run_folder(spark, "study_batch_resume")
     return pipeline.run_in_batches(StudyTables.read(spark, tables_dir), out)
 
 

@@ -5,12 +5,12 @@ analysis with its files, point-in-time reruns, and resumable batch runs.
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from betaframe.operators import diagnostics as D
 from betaframe.operators import regression as G
 from betaframe.operators import report as R
 from betaframe.operators import returns as T
@@ -33,7 +33,7 @@ __all__ = [
     "true_weekly_betas",
     "run_analysis",
     "export_report_csv",
-    "upsert_all_reports",
+    "upsert_reports",
     "run_in_batches",
     "restrict_to_studies",
 ]
@@ -107,12 +107,14 @@ def run_analysis(
 
     Writes under ``out_dir``: ``clean_prices`` and ``rejected_quotes`` (the
     quarantine), ``capital`` and ``rejected_capital_lines``, ``report_csv``
-    (one CSV per study), ``report`` and ``run_status``. A study whose
+    (one CSV per study), ``report`` and ``run_status``. Studies whose set-up is
+    invalid are left out, and ``invalid_studies`` says why. A study whose
     benchmark or target lacks prices produces no report and is recorded in
     ``run_status`` with the reason; with ``on_failure='raise'`` such a study
     raises instead.
     """
     spark = tables.quotes.sparkSession
+    tables = valid_studies(tables, out_dir)
     study = BetaStudy(tables, params, materialize=True)
     write_by_study(study.clean.select(*CLEAN_COLUMNS), f"{out_dir}/clean_prices", ("series", "obs_date"))
     study.rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_quotes")
@@ -121,9 +123,9 @@ def run_analysis(
     study.run_status.write.mode("overwrite").parquet(f"{out_dir}/run_status")
     status = spark.read.parquet(f"{out_dir}/run_status")
     if on_failure == "raise":
-        failed = status.filter(F.col("status").isin("no_benchmark", "no_target_beta")).select("study_id", "status").limit(20).collect()
-        if failed:
-            raise ValueError("studies without benchmark or target prices: " + ", ".join(f"{r.study_id} ({r.status})" for r in failed))
+        n_failed = status.filter(F.col("status").isin("no_benchmark", "no_target_beta")).count()
+        if n_failed:
+            raise ValueError(f"{n_failed} studies lack benchmark or target prices; see {out_dir}/run_status")
     study.report.write.mode("overwrite").parquet(f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report").select(*R.REPORT_COLUMNS)
     write_report_csv(R.report_lines(report), f"{out_dir}/report_csv")
@@ -155,20 +157,31 @@ def restrict_to_studies(tables: StudyTables, study_ids: DataFrame) -> StudyTable
     )
 
 
-def upsert_all_reports(tables: StudyTables, table_dir: str, n_runs: int = 3, params: BetaParams = DEFAULT_PARAMS) -> DataFrame:
-    """Merge the reports of all studies into a standing table, in ``n_runs`` runs.
+def valid_studies(tables: StudyTables, out_dir: str) -> StudyTables:
+    """The tables without studies of invalid set-up, whose issues are written to ``invalid_studies``."""
+    if tables.benchmarks is None:
+        return tables
+    checked = D.study_input_validation(
+        tables.studies, tables.members, tables.quotes, tables.benchmarks, tables.capital_rows
+    )
+    path = f"{out_dir}/invalid_studies"
+    checked.filter(~F.col("valid")).select("study_id", "issues").write.mode("overwrite").parquet(path)
+    invalid = tables.quotes.sparkSession.read.parquet(path)
+    if invalid.isEmpty():
+        return tables
+    return restrict_to_studies(tables, tables.studies.join(invalid, "study_id", "left_anti"))
+
+
+def upsert_reports(
+    tables: StudyTables, table_dir: str, study_ids: DataFrame | None = None, params: BetaParams = DEFAULT_PARAMS
+) -> DataFrame:
+    """Replace the report rows of ``study_ids`` (default: all studies) in a standing table, in one run.
 
-    Each run covers one group of studies and replaces their rows as a whole
-    (see :class:`betaframe.plans.upsert.StudyTable`). A last run restates
-    every study, which leaves the table unchanged. Returns the contents.
+    See :class:`betaframe.plans.upsert.StudyTable`. Returns the table's contents.
     """
     table = StudyTable(tables.quotes.sparkSession, table_dir, R.REPORT_COLUMNS)
-    group = F.pmod(F.xxhash64("study_id"), F.lit(n_runs))
-    for g in range(n_runs):
-        ids = tables.studies.filter(group == g).select("study_id")
-        sub = restrict_to_studies(tables, ids)
-        table.upsert(ids, BetaStudy(sub, params).report)
-    table.upsert(tables.studies.select("study_id"), BetaStudy(tables, params).report)
+    ids = (study_ids or tables.studies).select("study_id")
+    table.upsert(ids, BetaStudy(restrict_to_studies(tables, ids) if study_ids else tables, params).report)
     return table.read()
 
 
@@ -211,7 +224,3 @@ def run_in_batches(
 def batch_report(spark, out_dir: str) -> DataFrame:
     """The report rows of every finished study of a batch run."""
     return StudyTable(spark, f"{out_dir}/report", R.REPORT_COLUMNS).read()
-
-
-def new_token() -> str:
-    return uuid.uuid4().hex

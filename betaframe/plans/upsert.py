@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _MARKER = "_is_marker"
-_SEQ = "_run_seq"
+# Names the run, in order. Two runs that start together share a number; their tokens set them apart.
+_SEQ = "_run"
 
 
 class StudyTable:
@@ -64,7 +65,7 @@ class StudyTable:
         markers = ids.select(
             "study_id", *[F.lit(None).cast(types[c]).alias(c) for c in others]
         ).select(*self.columns).withColumn(_MARKER, F.lit(True))
-        out = data.unionByName(markers).withColumn(_SEQ, F.lit(seq).cast("bigint"))
+        out = data.unionByName(markers).withColumn(_SEQ, F.lit(f"{seq:08d}_{token}"))
         out.write.mode("errorifexists").parquet(f"{self.path}/run_{seq:08d}_{token}")
         return token
 

@@ -1,8 +1,8 @@
 -- Capital-structure lines: trimmed names, percent shares, last valid line per company.
 cap_texts AS (
-  SELECT *, regexp_replace(company_text, '^\s+|\s+$', '', 'g') AS company,
-    regexp_replace(regexp_replace(regexp_replace(ev_text, '^\s+|\s+$', '', 'g'), '%$', ''), '^\s+|\s+$', '', 'g') AS ev,
-    regexp_replace(regexp_replace(regexp_replace(dv_text, '^\s+|\s+$', '', 'g'), '%$', ''), '^\s+|\s+$', '', 'g') AS dv
+  SELECT *, regexp_replace(company_text, '^[\s\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS company,
+    regexp_replace(regexp_replace(regexp_replace(ev_text, '^[\s\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '%$', ''), '^[\s\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS ev,
+    regexp_replace(regexp_replace(regexp_replace(dv_text, '^[\s\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g'), '%$', ''), '^[\s\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS dv
   FROM capital_rows
 ),
 cap_parsed AS (

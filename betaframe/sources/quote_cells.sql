@@ -21,8 +21,8 @@ cells AS (
   JOIN layout l ON l.study_id = s.study_id AND l.series = q.series AND l.col_idx = q.col_idx
 ),
 cell_texts AS (
-  SELECT *, regexp_replace(date_text, '^\s+|\s+$', '', 'g') AS d_txt,
-            regexp_replace(price_text, '^\s+|\s+$', '', 'g') AS p_txt
+  SELECT *, regexp_replace(date_text, '^[\s\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS d_txt,
+            regexp_replace(price_text, '^[\s\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\s\x{1C}\x{1D}\x{1E}\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') AS p_txt
   FROM cells
 ),
 parsed AS (

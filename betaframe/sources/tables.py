@@ -45,8 +45,9 @@ class StudyTables:
         """Scan every study table in ``folder``; optional tables may be missing."""
 
         def optional(name: str) -> DataFrame | None:
-            path = os.path.join(folder, f"{name}.parquet")
-            return read_table(spark, folder, name) if os.path.exists(path) or "://" in folder else None
+            path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}.parquet")
+            found = path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+            return read_table(spark, folder, name) if found else None
 
         return cls(
             quotes=read_table(spark, folder, "quotes"),

@@ -70,16 +70,3 @@ def test_perfect_fit(spark):
     assert close(ols.beta, 0.5, rel=1e-12)
     mom = G.moment_fits(G.regression_moments(pairs)).collect()[0]
     assert mom.t_statistic == 10.0
-
-
-def test_auto_method_fits_follow_installed_library(spark, data_root):
-    import os
-
-    from betaframe.plans import jobs
-
-    folder = os.path.join(data_root, "odd")
-    auto = jobs.auto_method_fits(spark, folder)
-    assert G.exact_p_available(spark)
-    exact = jobs.study_fits(spark, folder)
-    assert auto.columns == exact.columns
-    assert_same_rows([tuple(r) for r in auto.collect()], [tuple(r) for r in exact.collect()], auto.columns)
