@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from betaframe.params import DEFAULT_PARAMS, BetaParams
@@ -92,3 +92,49 @@ def universe_beta_quantiles(betas: DataFrame, accuracy: int = 10000) -> DataFram
     return vals.select(
         F.posexplode("betas").alias("i", "beta"), "n_values"
     ).select((F.col("i") + 1).cast("double").__truediv__(F.lit(10.0)).alias("q"), "beta", "n_values")
+
+
+def rolling_betas(returns: DataFrame, verdicts: DataFrame, weeks: int = 52, min_obs: int = 20) -> DataFrame:
+    """Beta of every stock over the ``weeks`` weeks up to each week, Monday to Sunday.
+
+    ``returns`` and ``verdicts`` hold one sample per weekday over the whole
+    history. Each weekday with ``min_obs`` usable dates in the window gives a
+    beta; the result is their plain mean. Weeks run from the study's first
+    usable date to its last, weeks without a date included. A window partition
+    holds one stock's weeks on one weekday.
+
+    Returns ``study_id, series, week_end, beta, r_squared, n_weekdays, observations``.
+    """
+    week_end = F.date_add("obs_date", 6 - F.weekday("obs_date"))
+    usable = verdicts.filter(F.col("drop_reason").isNull()).select("study_id", "weekday", "obs_date", "mkt_ret")
+    pairs = (
+        returns.filter(~F.col("is_benchmark"))
+        .join(usable, ["study_id", "weekday", "obs_date"])
+        .select("study_id", "series", "weekday", week_end.alias("week_end"), "ret", "mkt_ret")
+    )
+    span = usable.groupBy("study_id").agg(F.min(week_end).alias("first_week"), F.max(week_end).alias("last_week"))
+    every_week = (
+        pairs.select("study_id", "series", "weekday")
+        .distinct()
+        .join(span, "study_id")
+        .withColumn("week_end", F.explode(F.expr("sequence(first_week, last_week, interval 7 days)")))
+        .select("study_id", "series", "weekday", "week_end")
+    )
+    keys = ["study_id", "series", "weekday"]
+    window = Window.partitionBy(*keys).orderBy("week_end").rowsBetween(1 - weeks, Window.currentRow)
+    y, x = F.col("ret"), F.col("mkt_ret")
+    moments = every_week.join(pairs, [*keys, "week_end"], "left").select(
+        *keys,
+        "week_end",
+        F.count(y).over(window).alias("n"),
+        F.regr_sxx(y, x).over(window).alias("sxx"),
+        F.regr_sxy(y, x).over(window).alias("sxy"),
+        F.regr_syy(y, x).over(window).alias("syy"),
+    )
+    fitted = moments.filter((F.col("n") >= min_obs) & (F.col("sxx") > 0))
+    return fitted.groupBy("study_id", "series", "week_end").agg(
+        F.avg(F.col("sxy") / F.col("sxx")).alias("beta"),
+        F.avg(F.try_divide(F.col("sxy") * F.col("sxy"), F.col("sxx") * F.col("syy"))).alias("r_squared"),
+        F.count(F.lit(1)).alias("n_weekdays"),
+        F.sum("n").alias("observations"),
+    )

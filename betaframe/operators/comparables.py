@@ -78,6 +78,15 @@ def study_peers(members: DataFrame, betas: DataFrame, capital: DataFrame) -> Dat
     Returns ``study_id, ordinal, company, series, tax_rate, debt_to_equity,
     original_beta, asset_beta, relevered_beta``.
     """
+    return relevered_peers(members, betas, capital).drop("member_id")
+
+
+def relevered_peers(members: DataFrame, betas: DataFrame, capital: DataFrame) -> DataFrame:
+    """The rows of :func:`study_peers` with the ``member_id`` of each peer.
+
+    Returns ``member_id, study_id, ordinal, company, series, tax_rate, debt_to_equity,
+    original_beta, asset_beta, relevered_beta``.
+    """
     priced = priced_members(members, betas, capital)
     target = _target_structure(priced)
     asset = F.col("weighted_beta") / _relever_factor(F.col("tax_rate"), F.col("debt_to_equity"))
@@ -87,6 +96,7 @@ def study_peers(members: DataFrame, betas: DataFrame, capital: DataFrame) -> Dat
         .withColumn("asset_beta", asset)
         .withColumn("relevered_beta", F.col("asset_beta") * _relever_factor(F.col("target_tax"), F.col("target_de")))
         .select(
+            "member_id",
             "study_id",
             "ordinal",
             "company",
@@ -100,8 +110,8 @@ def study_peers(members: DataFrame, betas: DataFrame, capital: DataFrame) -> Dat
     )
 
 
-def peer_stats(peers: DataFrame) -> DataFrame:
-    """Industry statistics of each study's peers, each peer counting once.
+def peer_stats(peers: DataFrame, keys: tuple[str, ...] = ("study_id",)) -> DataFrame:
+    """Industry statistics of the peers of each study (or other ``keys``), each peer counting once.
 
     The median is exact (the mean of the two middle values for an even
     count) and the deviation is the population form.
@@ -109,7 +119,7 @@ def peer_stats(peers: DataFrame) -> DataFrame:
     Returns ``study_id, n_peers, mean_asset_beta, mean_relevered_beta,
     median_relevered_beta, std_relevered_beta``.
     """
-    return peers.groupBy("study_id").agg(
+    return peers.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_peers"),
         F.avg("asset_beta").alias("mean_asset_beta"),
         F.avg("relevered_beta").alias("mean_relevered_beta"),
@@ -167,6 +177,52 @@ def study_blends(targets: DataFrame, stats: DataFrame, params: BetaParams = DEFA
     )
 
 
+def peer_group_betas(
+    peer_groups: DataFrame,
+    studies: DataFrame,
+    members: DataFrame,
+    relevered: DataFrame,
+    targets: DataFrame,
+    params: BetaParams = DEFAULT_PARAMS,
+) -> DataFrame:
+    """Each study's target valued against each of its alternative peer sets.
+
+    ``peer_groups`` (study_id, peer_group, member_id) lists the sets; entries
+    that repeat, or that are no peer of the study, do not count. ``relevered``
+    comes from :func:`relevered_peers`. Every set of an existing study has a
+    row; what cannot be computed is null.
+
+    Returns ``study_id, peer_group, n_listed, target_beta``, the columns of
+    :func:`peer_stats`, ``recommended_beta, premium_pct``.
+    """
+    keys = ("study_id", "peer_group")
+    entries = peer_groups.select(*keys, "member_id").distinct().join(studies.select("study_id"), "study_id", "left_semi")
+    peers = members.filter(F.col("role") == "peer").select("study_id", "member_id", F.lit(True).alias("is_peer"))
+    entries = entries.join(peers, ["study_id", "member_id"], "left")
+    listed = entries.groupBy(*keys).agg(F.count("is_peer").alias("n_listed"))
+    stats = peer_stats(entries.filter("is_peer").join(relevered, ["study_id", "member_id"]), keys)
+    weight = dict(params.blend_weights)[params.recommended]
+    own = F.col("own")
+    beta = _blend(own, F.col("mean_relevered_beta"), F.lit(weight), F.lit(round(1.0 - weight, 12)))
+    return (
+        listed.join(targets, "study_id", "left")
+        .join(stats, list(keys), "left")
+        .withColumn("recommended_beta", beta)
+        .select(
+            *keys,
+            "n_listed",
+            own.alias("target_beta"),
+            F.coalesce("n_peers", F.lit(0)).cast("bigint").alias("n_peers"),
+            "mean_asset_beta",
+            "mean_relevered_beta",
+            "median_relevered_beta",
+            "std_relevered_beta",
+            "recommended_beta",
+            F.when(own != 0, (F.col("recommended_beta") / own - F.lit(1.0)) * F.lit(100.0)).alias("premium_pct"),
+        )
+    )
+
+
 def blend_weight_sweep(targets: DataFrame, stats: DataFrame, steps: int = 20) -> DataFrame:
     """Blended beta for target weights 0, 1/steps, .., 1 per study."""
     base = targets.join(stats.select("study_id", F.col("mean_relevered_beta").alias("peer")), "study_id", "left")

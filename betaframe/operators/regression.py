@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from betaframe.functions.stats import student_t_two_sided_p, threshold_p
 from betaframe.operators.returns import GROUP_KEYS
+from betaframe.params import BetaParams
 
 FIT_COLUMNS = [
     "study_id",
@@ -129,6 +130,15 @@ def moment_fits(moments: DataFrame, p_mode: str = "student_t") -> DataFrame:
     )
 
 
+def fit_samples(moments: DataFrame, params: BetaParams) -> DataFrame:
+    """The fits of all samples by the estimator and p-values that ``params`` names."""
+    if params.method == "moments":
+        return moment_fits(moments, params.p_mode)
+    if params.method == "ols":
+        return ols_fits(moments, params.se_ddof, params.p_mode)
+    raise ValueError(f"unknown method {params.method!r}: use 'ols' or 'moments'")
+
+
 def ols_residuals(pairs: DataFrame, fits: DataFrame) -> DataFrame:
     """Fitted values and residuals of every observation, with the fit's MSE.
 

@@ -29,6 +29,8 @@ class BetaParams:
         zero_eps: an absolute return below this counts as zero.
         max_zero_share: a date with more than this share of flat stocks is stale.
         min_obs: a sample needs at least this many usable return dates.
+        method: estimator of the fits, 'ols' (least squares) or 'moments'.
+        p_mode: p-values of the fits, 'student_t' or 'threshold'.
         se_ddof: divisor offset of the slope standard error (0 gives SSE/n, 2 the textbook SSE/(n-2)).
         horizon_weights: weight of each horizon beta in the weighted beta.
         blend_weights: target weight of each recommended blend, in report order.
@@ -51,6 +53,8 @@ class BetaParams:
     zero_eps: float = 0.0001
     max_zero_share: float = 0.5
     min_obs: int = 20
+    method: str = "ols"
+    p_mode: str = "student_t"
     se_ddof: int = 0
     # Horizon weights of the weighted beta: 10 years 25%, 5 years 25%, 3 years 50%.
     horizon_weights: tuple[tuple[int, float], ...] = ((10, 0.25), (5, 0.25), (3, 0.5))
@@ -71,8 +75,9 @@ class BetaParams:
         """Return a copy with some parameters changed."""
         return replace(self, **changes)
 
-    def weight_of(self, horizon: int) -> float:
-        return dict(self.horizon_weights)[horizon]
+    def with_horizons(self, *weights: tuple[int, float]) -> "BetaParams":
+        """Return a copy with other (years, weight) horizons, longest first."""
+        return self.with_(horizons=tuple(years for years, _ in weights), horizon_weights=weights)
 
 
 DEFAULT_PARAMS = BetaParams()

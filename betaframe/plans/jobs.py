@@ -27,6 +27,7 @@ from betaframe.params import DEFAULT_PARAMS, BetaParams
 from betaframe.plans import pipeline
 from betaframe.plans.session import run_folder
 from betaframe.sources import capital as K
+from betaframe.sources import quotes as Q
 from betaframe.sources import sheets as H
 from betaframe.sources.tables import StudyTables, read_table
 
@@ -77,6 +78,15 @@ def rejected_quotes(s: "pipeline.BetaStudy") -> DataFrame:
     return s.rejected
 
 
+def consolidated_prices(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One agreed price history per stock and index over all studies; writes it as a table."""
+    out = out_dir or run_folder(spark, "consolidated_prices")
+    t = StudyTables.read(spark, tables_dir)
+    prices = Q.consolidated_prices(Q.quote_ingest(t.quotes, t.studies, t.members))
+    prices.write.mode("overwrite").parquet(f"{out}/consolidated_prices")
+    return spark.read.parquet(f"{out}/consolidated_prices")
+
+
 def capital_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Equity and debt shares and debt-to-equity per study and company."""
     return K.capital_ingest(read_table(spark, tables_dir, "capital_rows"))
@@ -358,6 +368,19 @@ def universe_beta_quantiles(s: "pipeline.BetaStudy") -> DataFrame:
     return B.universe_beta_quantiles(s.betas)
 
 
+@_study_result
+def rolling_betas(s: "pipeline.BetaStudy") -> DataFrame:
+    """Beta of every stock over a moving window of 52 weeks."""
+    whole = s.with_params(s.params.with_horizons((0, 1.0)))
+    return B.rolling_betas(whole.returns, whole.verdicts)
+
+
+@_study_result
+def settings_comparison(s: "pipeline.BetaStudy") -> DataFrame:
+    """Every study's headline under other estimators, horizons and sampling rules."""
+    return pipeline.compare_settings(s)
+
+
 # Comparables and report -----------------------------------------------------
 
 
@@ -449,6 +472,20 @@ def report_csv_export(spark: SparkSession, tables_dir: str, out_dir: str | None
     return pipeline.export_report_csv(_study(spark, tables_dir), out)
 
 
+def study_from_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The report of every study whose price sheet and capital-structure CSV were delivered as files."""
+    out = out_dir or run_folder(spark, "study_from_files")
+    return pipeline.run_from_files(read_table(spark, tables_dir, "study_files"), StudyTables.read(spark, tables_dir), out).report
+
+
+def peer_group_betas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each study's target valued against its alternative sets of peers."""
+    s = _study(spark, tables_dir)
+    relevered = C.relevered_peers(s.tables.members, s.betas, s.capital)
+    groups = read_table(spark, tables_dir, "peer_groups")
+    return C.peer_group_betas(groups, s.tables.studies, s.tables.members, relevered, s.targets, s.params)
+
+
 def report_table_upsert(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, study_ids: DataFrame | None = None
 ) -> DataFrame:

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from betaframe.functions.joins import broadcast_bounded, table_rows
+from betaframe.operators import comparables as C
 from betaframe.operators import diagnostics as D
 from betaframe.operators import regression as G
 from betaframe.operators import report as R
@@ -21,6 +23,7 @@ from betaframe.plans.study import BetaStudy
 from betaframe.plans.upsert import StudyTable
 from betaframe.sources import capital as K
 from betaframe.sources import quotes as Q
+from betaframe.sources import sheets as H
 from betaframe.sources.report_csv import write_report_csv
 from betaframe.sources.tables import StudyTables, write_by_study
 
@@ -36,6 +39,8 @@ __all__ = [
     "upsert_reports",
     "run_in_batches",
     "restrict_to_studies",
+    "run_from_files",
+    "compare_settings",
 ]
 
 CLEAN_COLUMNS = ["study_id", "series", "obs_date", "price", "is_benchmark"]
@@ -132,6 +137,78 @@ def run_analysis(
     return AnalysisResult(study, report, status, out_dir)
 
 
+def run_from_files(
+    study_files: DataFrame, tables: StudyTables, out_dir: str, params: BetaParams = DEFAULT_PARAMS
+) -> AnalysisResult:
+    """Run each study from its delivered price sheet and capital-structure CSV.
+
+    ``study_files`` (file_id, study_id, kind, body) holds files of kind
+    ``prices`` and ``capital``; of several the one with the largest file_id is
+    in force. A study lacking either is left out. Writes ``run_status``, which
+    names the studies without benchmark or target prices, ``report`` and
+    ``report_csv`` under ``out_dir``, overwriting those of an earlier run.
+    """
+    spark = study_files.sparkSession
+    last = study_files.groupBy("study_id", "kind").agg(F.max("file_id").alias("file_id"))
+    both = last.groupBy("study_id").agg(F.count_if(F.col("kind").isin("prices", "capital")).alias("n")).filter("n = 2")
+    tables = restrict_to_studies(tables, both)
+    in_force = last.join(tables.studies.select("study_id", "sheet"), "study_id")
+    files = study_files.select("file_id", "body").join(in_force, "file_id")
+
+    cells = H.sheet_file_ingest(files.filter("kind = 'prices'"), tables.studies, tables.members)
+    universe = Q.study_universe(tables.studies, tables.members).join(tables.studies.select("study_id", "sheet"), "study_id")
+    universe = broadcast_bounded(universe, table_rows(tables.members, tables.studies))
+    prices = Q.clean_prices(Q.classify_cells(cells.join(universe, ["sheet", "series"]), params))
+    capital = K.capital_ingest(H.capital_file_lines(files.filter("kind = 'capital'")))
+
+    study = BetaStudy(tables, params, prices=prices, capital=capital)
+    study.run_status.write.mode("overwrite").parquet(f"{out_dir}/run_status")
+    study.report.write.mode("overwrite").parquet(f"{out_dir}/report")
+    report = spark.read.parquet(f"{out_dir}/report").select(*R.REPORT_COLUMNS)
+    write_report_csv(R.report_lines(report), f"{out_dir}/report_csv")
+    return AnalysisResult(study, report, spark.read.parquet(f"{out_dir}/run_status"), out_dir)
+
+
+def alternative_settings(params: BetaParams = DEFAULT_PARAMS) -> dict[str, BetaParams]:
+    """Named variations of ``params``: other estimators, horizons and sampling rules."""
+    return {
+        "default": params,
+        "moments": params.with_(method="moments"),
+        "loose": params.with_(strict=False),
+        "recent": params.with_horizons((5, 0.25), (3, 0.25), (1, 0.5)),
+        "five_years": params.with_horizons((5, 1.0)),
+    }
+
+
+def compare_settings(study: BetaStudy, settings: dict[str, BetaParams] | None = None) -> DataFrame:
+    """The headline of every study under each of ``settings``, and how many of the target's fits are significant.
+
+    Every study has a row per setting; without a beta its values are null and
+    its counts 0.
+
+    Returns ``study_id, setting, target_beta, n_peers, peer_mean_beta,
+    recommended_beta, premium_pct, n_fits, n_significant``.
+    """
+    members = study.tables.members.filter(F.col("role") == "target")
+    targets = members.groupBy("study_id").agg(F.min_by("series", "ordinal").alias("series"))
+    rows = None
+    for name, params in (settings or alternative_settings(study.params)).items():
+        run = study if params == study.params else study.with_params(params)
+        fits = run.fits.join(targets, ["study_id", "series"], "left_semi").groupBy("study_id").agg(
+            F.count("beta").alias("n_fits"),
+            F.count_if(F.col("beta").isNotNull() & (F.col("p_value") < 0.05)).alias("n_significant"),
+        )
+        counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_peers", "n_fits", "n_significant")]
+        found = (
+            study.tables.studies.select("study_id", F.lit(name).alias("setting"))
+            .join(C.study_headline(run.targets, run.peer_stats, run.blends, params), "study_id", "left")
+            .join(fits, "study_id", "left")
+            .select("study_id", "setting", "target_beta", counts[0], "peer_mean_beta", "recommended_beta", "premium_pct", *counts[1:])
+        )
+        rows = found if rows is None else rows.unionByName(found)
+    return rows
+
+
 def export_report_csv(study: BetaStudy, out_dir: str) -> DataFrame:
     """Write one report CSV per study under ``out_dir`` and return its lines."""
     lines = R.report_lines(study.report)

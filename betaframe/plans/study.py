@@ -90,6 +90,20 @@ class BetaStudy:
             df.unpersist()
         self._cached = []
 
+    def with_params(self, params: BetaParams) -> "BetaStudy":
+        """The same prices and panels under other horizons, cadence, return or fit rules.
+
+        Relations that these rules leave alone are shared, not built again.
+        """
+        other = BetaStudy(self.tables, params, self.materialize)
+        shared = ["clean", "capital", "shorts", "calendar", "steps", "coverage", "starts", "panel", "counts"]
+        fit_rules = {"method": params.method, "p_mode": params.p_mode, "se_ddof": params.se_ddof}
+        if self.params.with_(**fit_rules) == params:
+            shared += ["samples", "returns", "verdicts"]
+        for name in shared:
+            setattr(other, name, getattr(self, name))
+        return other
+
     # Ingestion -----------------------------------------------------------
 
     @cached_property
@@ -201,7 +215,7 @@ class BetaStudy:
 
     @cached_property
     def fits(self) -> DataFrame:
-        return self._keep(G.ols_fits(self.moments, self.params.se_ddof), "fits")
+        return self._keep(G.fit_samples(self.moments, self.params), "fits")
 
     @cached_property
     def betas(self) -> DataFrame:

@@ -191,3 +191,22 @@ def quote_ingest(quotes: DataFrame, studies: DataFrame, members: DataFrame, para
     """
     classified = classify_cells(in_force_cells(quotes, studies, members), params)
     return clean_prices(classified).select("study_id", "series", "obs_date", "price", "is_benchmark")
+
+
+def consolidated_prices(clean: DataFrame) -> DataFrame:
+    """One agreed price per series and date from the clean prices of all studies.
+
+    The price that most studies give stands; among equally frequent ones, that
+    of the largest ``study_id``. ``spread_pct`` is how far the highest lies above the lowest.
+
+    Returns ``series, obs_date, price, n_studies, n_prices, spread_pct``.
+    """
+    given = clean.groupBy("series", "obs_date", "price").agg(
+        F.count(F.lit(1)).alias("n"), F.max("study_id").alias("last_study")
+    )
+    return given.groupBy("series", "obs_date").agg(
+        F.max_by("price", F.struct("n", "last_study")).alias("price"),
+        F.sum("n").alias("n_studies"),
+        F.count(F.lit(1)).alias("n_prices"),
+        ((F.max("price") / F.min("price") - F.lit(1.0)) * F.lit(100.0)).alias("spread_pct"),
+    )
