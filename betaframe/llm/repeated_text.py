@@ -76,13 +76,14 @@ def _window_runs(data: np.ndarray, bounds: np.ndarray, rules: RepeatRules) -> tu
     change = np.concatenate([[True], least[1:] != least[:-1]])
     first = np.flatnonzero(inside & (change | ~np.concatenate([[False], inside[:-1]])))
     last = np.flatnonzero(inside & np.concatenate([change[1:] | ~inside[1:], [True]]))
-    # In a run with equal windows the smallest sequence stands twice, close together, or the run is long.
+    # Equal windows of a run lie less than a width apart, or the run is long. The smallest sequence then repeats at
+    # their distance: it is marked in the first window and in the last one, so less than two widths apart.
     seen = np.zeros(len(gram), dtype=bool)
     seen[:count] = gram[:count] == least
     seen[width - 1 :] |= gram[width - 1 :] == least
     at = np.flatnonzero(seen)
     at = at[np.argsort(gram[at], kind="stable")]
-    close = (gram[at[1:]] == gram[at[:-1]]) & (np.diff(at) < rules.window)
+    close = (gram[at[1:]] == gram[at[:-1]]) & (np.diff(at) < 2 * width)
     twice = np.isin(least[first], gram[at[1:][close]]) | (last - first >= width)
     return first, last, least[first], hashes.of(first, last + rules.window), twice
 

@@ -50,9 +50,10 @@ def rows(df, *names):
     return sorted((tuple(r[name] for name in names) for r in df.collect()), key=repr)
 
 
-def test_repeated_text_matches_all_windows(docs):
+def without_seen_windows(table):
+    """(doc_id, bytes, removed bytes, checksum of the rest) of each distinct row, by a set of all windows."""
     seen, expected = set(), {}
-    for doc_id, text in sorted(set(TEXTS), key=lambda row: row[0] or -1):
+    for doc_id, text in sorted(set(table), key=lambda row: row[0] or -1):
         body = (text or "").encode()
         cover = np.zeros(len(body), bool)
         for at in range(len(body) - 99):
@@ -61,11 +62,26 @@ def test_repeated_text_matches_all_windows(docs):
             seen.add(body[at : at + 100])
         kept = np.frombuffer(body, np.uint8)[~cover].tobytes()
         expected[doc_id] = (doc_id, len(body), int(cover.sum()), hashlib.sha256(kept).hexdigest())
-    wanted = sorted((expected[doc_id] for doc_id, _ in TEXTS), key=repr)
+    return sorted((expected[doc_id] for doc_id, _ in table), key=repr)
+
+
+def test_repeated_text_matches_all_windows(docs):
+    wanted = without_seen_windows(TEXTS)
     for rules in (RepeatRules(), RepeatRules(max_group=0, flush_bytes=100)):
         assert rows(remove_repeats(docs, rules), "doc_id", "n_bytes", "n_removed", "kept_sha256") == wanted
 
 
+def test_lines_repeated_within_one_text_are_found(spark):
+    rng = np.random.default_rng(11)
+    table = []
+    for length, times in ((50, 3), (52, 3), (34, 4), (76, 3), (77, 3), (99, 3)):
+        for _ in range(400):
+            line, before, after = ("".join(rng.choice(list("abcdefghijklmnop "), n)) for n in (length, 60, 60))
+            table.append((len(table), before + line * times + after))
+    found = remove_repeats(spark.createDataFrame(table, "doc_id long, text string"))
+    assert rows(found, "doc_id", "n_bytes", "n_removed", "kept_sha256") == without_seen_windows(table)
+
+
 def test_byte_pairs_match_the_library(docs):
     tokenizer = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json"))
     wanted = []
