@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import deque
+from collections import Counter, deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from betaframe.llm.tables import read_table
 
-# Comments and elements whose content is no text, then tags; an unclosed one runs to the end of the page.
+# Comments and elements that hold no markup, which run to the end of the page if unclosed; then tags.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|math|iframe|object|head|title|textarea|select|button)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|style|title|textarea)(?![\w:-])[^>]*(?<!/)>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?/a-z][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL,
@@ -33,6 +33,9 @@ MARKUP = re.compile(
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 HIDDEN = re.compile(r"display\s*:\s*none|\shidden\b|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
 
+# Elements whose content is no text of the page, if they are closed.
+SKIPPED = frozenset("noscript template svg math iframe object select button".split())
+RAW = frozenset("script style title textarea".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby rt rp s samp small span "
@@ -78,6 +81,33 @@ def _container_kind(tag: str, attributes: str) -> str:
     return "text" if names & TEXT_NAMES else ""
 
 
+def _skipped_ends(tags: list[re.Match[str]]) -> dict[int, int]:
+    """Where the content of each skipped element ends: by the place of its start tag, that of its end tag.
+
+    An element without an end tag of its own, or closed with what is around it, has none.
+    """
+    ends: dict[int, int] = {}
+    opened: list[tuple[str, int]] = []
+    count: Counter[str] = Counter()
+    for found in tags:
+        tag = (found.group(3) or "").lower()
+        if not tag or tag in VOID or tag in INLINE:
+            continue
+        if not found.group(2):
+            if not (tag in SKIPPED | RAW and found.group(4).endswith("/")):
+                opened.append((tag, found.start()))
+                count[tag] += 1
+        elif count[tag]:
+            while True:
+                own, start = opened.pop()
+                count[own] -= 1
+                if own == tag:
+                    break
+            if tag in SKIPPED:
+                ends[start] = found.end()
+    return ends
+
+
 def page_blocks(page: str, weights: ExtractionWeights) -> list[tuple[str, float, int]]:
     """(text, score, container) of each text block in page order."""
     blocks: list[tuple[str, float, int]] = []
@@ -98,7 +128,11 @@ def page_blocks(page: str, weights: ExtractionWeights) -> list[tuple[str, float,
         linked = 0
 
     at = 0
-    for found in MARKUP.finditer(page):
+    tags = list(MARKUP.finditer(page))
+    skipped = _skipped_ends(tags)
+    for found in tags:
+        if found.start() < at:
+            continue
         if found.start() > at:
             parts.append(page[at : found.start()])
             if in_link:
@@ -108,6 +142,9 @@ def page_blocks(page: str, weights: ExtractionWeights) -> list[tuple[str, float,
         if not tag:
             continue
         tag, closing = tag.lower(), found.group(2)
+        if tag in SKIPPED or tag in RAW:
+            at = skipped.get(found.start(), at)
+            continue
         if tag == "a":
             in_link = 0 if closing else 1
         if tag == "br":

@@ -224,6 +224,24 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert rows(found, "page_id", "n_chars") == [(1, len(main_text(page))), (2, 0), (3, 0), (4, 0), (None, 0)]
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        "<head><title>t</title><meta charset=utf-8><body>",
+        "<head><title>t</title></head><body><svg/>",
+        "<body><svg><title/><path d=''/></svg>",
+        "<body><div><button></div>",
+        "<body><select><option>",
+        "<body><object data=x>",
+        "<body><object><object>inner</object>outer</object><button>Press</button>",
+    ],
+)
+def test_page_text_goes_on_after_unclosed_elements(before):
+    # The markup is broken on purpose.
+    article = "<article><p>First text.</p><p>Second text.</p></article><button>Send</button>"
+    assert main_text(before + article) == "First text.\n\nSecond text."
+
+
 def test_empty_tables(spark, docs, scratch):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
