@@ -5,7 +5,9 @@ and length give a score for being part of the article. Positive scores become
 capacities from the source, negative ones capacities to the sink. Neighbouring
 blocks are joined by edges, more strongly if they share their container, so
 that a block of weak evidence follows its surroundings. The minimum cut of this
-network separates the article from the rest.
+network separates the article from the rest. A container's names do not count
+against it if it holds the article, or most of the text where hardly any is left
+outside, as a form around the whole page does.
 """
 
 from __future__ import annotations
@@ -50,6 +52,12 @@ REST_NAMES = frozenset(
     "toolbar copyright".split()
 )
 HEAD_NAMES = frozenset("header masthead topbar".split())
+# Words that say where or in what form a container stands: "footer-left" is a footer, "has-footer" is none.
+PLACE_WORDS = frozenset(
+    "site page main top bottom left right primary secondary global box bar area block wrap wrapper container inner outer "
+    "section group list item items link links button buttons icon icons form field text body content title heading "
+    "author meta post posts article articles wp js id for the and by to us".split()
+)
 TEXT_NAMES = frozenset("article content post entry story".split())
 
 
@@ -68,17 +76,83 @@ class ExtractionWeights:
 
 
 @lru_cache(maxsize=20_000)
-def _container_kind(tag: str, attributes: str) -> str:
-    """``rest``, ``head``, ``article``, ``text`` or nothing, from an element's tag and names."""
+def _container_kind(tag: str, attributes: str) -> tuple[str, str]:
+    """(``rest``, ``head`` or nothing; ``article``, ``text`` or nothing) from an element's tag and names."""
     names = " ".join("".join(found) for found in NAMES.findall(attributes))
-    names = set(re.split(r"[^a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", names).lower()))
-    if tag in REST_TAGS or names & REST_NAMES or HIDDEN.search(attributes):
-        return "rest"
-    if tag in ("article", "main") or names & {"main"}:
-        return "article"
-    if tag == "header" or names & HEAD_NAMES:
-        return "head"
-    return "text" if names & TEXT_NAMES else ""
+    names = re.sub(r"([a-z])([A-Z])", r"\1-\2", names).lower().split()
+    names = [{word for word in re.split(r"[^a-z]+", name) if len(word) > 1} for name in names]
+    against = ""
+    if tag in REST_TAGS or HIDDEN.search(attributes) or any(_named(name, REST_NAMES) for name in names):
+        against = "rest"
+    elif tag == "header" or any(_named(name, HEAD_NAMES) for name in names):
+        against = "head"
+    words = set().union(*names)
+    if tag in ("article", "main") or {"main"} in names:
+        return against, "article"
+    return against, "text" if words & TEXT_NAMES else ""
+
+
+def _named(name: set[str], kinds: frozenset[str]) -> bool:
+    """Whether a name as a whole, but for words of place, is of ``kinds``."""
+    return bool(name & kinds) and name <= kinds | REST_NAMES | PLACE_WORDS
+
+
+@dataclass
+class Element:
+    """A container: its place among all is its number, ``parent`` that of the one around it."""
+
+    parent: int
+    against: str
+    kind: str
+    container: int
+    size: int = 0
+
+
+def _lift_wrappers(elements: list[Element]) -> None:
+    """Clears ``against`` of containers that hold the article or most of the text. Sizes are those of the own text."""
+    for own in reversed(elements[1:]):
+        elements[own.parent].size += own.size
+    total = elements[0].size
+
+    def free() -> list[bool]:
+        found = [True]
+        for own in elements[1:]:
+            found.append(found[own.parent] and not own.against)
+        return found
+
+    outside = free()
+    articles = [at for at, own in enumerate(elements) if own.kind == "article" and own.against != "rest" and own.size]
+    if articles:
+        largest = max(articles, key=lambda at: elements[at].size)
+        if 2 * elements[largest].size > total or not any(outside[at] for at in articles):
+            while largest:
+                elements[largest].against = ""
+                largest = elements[largest].parent
+        return
+    while total:
+        outside = free()
+        hidden = [at for at, own in enumerate(elements) if own.against and outside[own.parent]]
+        widest = max(hidden, key=lambda at: elements[at].size, default=0)
+        left = total - sum(elements[at].size for at in hidden)
+        if 2 * elements[widest].size <= total or not widest or left > 0.1 * total:
+            return
+        elements[widest].against = ""
+
+
+def _element_scores(elements: list[Element], weights: ExtractionWeights) -> list[float]:
+    """What each container adds to the score of its blocks, with those around it."""
+    scores, inside = [0.0], [False]
+    for own in elements[1:]:
+        score, within = scores[own.parent], inside[own.parent]
+        if own.against == "rest" or own.against == "head" and not within:
+            score += weights.rest
+        elif own.kind == "article" and not within:
+            score, within = score + weights.article, True
+        elif own.kind == "text" and not within:
+            score += weights.text_name
+        scores.append(score)
+        inside.append(within)
+    return scores
 
 
 def _skipped_ends(tags: list[re.Match[str]]) -> dict[int, int]:
@@ -111,7 +185,8 @@ def _skipped_ends(tags: list[re.Match[str]]) -> dict[int, int]:
 def page_blocks(page: str, weights: ExtractionWeights) -> list[tuple[str, float, int]]:
     """(text, score, container) of each text block in page order."""
     blocks: list[tuple[str, float, int]] = []
-    open_elements: list[tuple[str, float, int, bool]] = [("", 0.0, 0, False)]
+    elements = [Element(0, "", "", 0)]
+    open_elements: list[tuple[str, int]] = [("", 0)]
     parts: list[str] = []
     linked = containers = in_link = 0
 
@@ -120,11 +195,12 @@ def page_blocks(page: str, weights: ExtractionWeights) -> list[tuple[str, float,
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            score, container = open_elements[-1][1:3]
+            element = open_elements[-1][1]
             words = text.count(" ") + 1
-            score += weights.links * min(1.0, linked / len(text))
+            elements[element].size += max(0, len(text) - linked)
+            score = weights.links * min(1.0, linked / len(text))
             score += weights.long_text * min(1.0, (words - 5) / 20) if words > 5 else weights.short_text
-            blocks.append((text, score, container))
+            blocks.append((text, score, element))
         linked = 0
 
     at = 0
@@ -149,7 +225,7 @@ def page_blocks(page: str, weights: ExtractionWeights) -> list[tuple[str, float,
             in_link = 0 if closing else 1
         if tag == "br":
             parts.append(" ")
-        if tag in INLINE and not closing and _container_kind(tag, found.group(4)) != "rest":
+        if tag in INLINE and not closing and _container_kind(tag, found.group(4))[0] != "rest":
             continue
         if tag in VOID and tag != "hr" or tag in INLINE and closing and all(tag != own[0] for own in open_elements):
             continue
@@ -163,21 +239,19 @@ def page_blocks(page: str, weights: ExtractionWeights) -> list[tuple[str, float,
             continue
         if open_elements[-1][0] == "p":
             open_elements.pop()
-        _, score, _, inside = open_elements[-1]
-        kind = _container_kind(tag, found.group(4))
-        if kind == "rest" or kind == "head" and not inside:
-            score += weights.rest
-        elif kind == "article" and not inside:
-            score, inside = score + weights.article, True
-        elif kind == "text" and not inside:
-            score += weights.text_name
+        around = open_elements[-1][1]
+        against, kind = _container_kind(tag, found.group(4))
         containers += 1
         # Paragraphs and headings belong to the container around them.
-        container = open_elements[-1][2] if tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6") and not kind else containers
-        open_elements.append((tag, score, container, inside))
+        plain = tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6") and not against and not kind
+        container = elements[around].container if plain else containers
+        open_elements.append((tag, len(elements)))
+        elements.append(Element(around, against, kind, container))
     parts.append(page[at:])
     close_block()
-    return blocks
+    _lift_wrappers(elements)
+    scores = _element_scores(elements, weights)
+    return [(text, scores[element] + score, elements[element].container) for text, score, element in blocks]
 
 
 def source_side(scores: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:

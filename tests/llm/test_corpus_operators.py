@@ -242,6 +242,32 @@ def test_page_text_goes_on_after_unclosed_elements(before):
     assert main_text(before + article) == "First text.\n\nSecond text."
 
 
+@pytest.mark.parametrize(
+    "start, end",
+    [
+        ("<body class='has-sidebar comments-open'><article>", "</article>"),
+        ("<body class=sidebar><article>", "</article>"),
+        ("<body><article class='post comments-open'>", "</article>"),
+        ("<body><form id=page action=/><article>", "</article>"),
+        ("<body class=sticky-header><div id=header><main>", "</main>"),
+    ],
+)
+def test_page_text_survives_the_names_of_its_wrappers(start, end):
+    text = ["A heading", "The first paragraph has a good number of words in it. " * 4 + "End."]
+    text += ["The second one is short."]
+    rest = (
+        "<nav><a href=/>Home</a></nav><div class='footer-left'>All of this is ours and stays so.</div>"
+        "<section id=comments><article class=comment-body>I liked this very much, thank you for it!</article></section>"
+    )
+    assert main_text(start + "".join(f"<p>{part}</p>" for part in text) + end + rest) == "\n\n".join(text)
+
+
+def test_a_form_around_a_page_without_an_article_changes_nothing():
+    page = "".join(f"<p>Paragraph {n} has a good number of words in it, {'and then some more ' * 5}.</p>" for n in range(3))
+    page = f"<div>{page}</div><nav><a href=/>Home</a></nav>"
+    assert main_text(f"<form action=/>{page}</form>") == main_text(page) != ""
+
+
 def test_empty_tables(spark, docs, scratch):
     none = docs.where("false")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
