@@ -2,7 +2,9 @@
 
 For every site, the share of its pages that contain a line tells boilerplate
 from content. Pages with the same text count once, so a page delivered many
-times does not turn its own content into boilerplate.
+times does not turn its own content into boilerplate. Near copies share most of
+their text, too: lines that only part of a site carries stay on a page that
+consists mostly of them.
 """
 
 from __future__ import annotations
@@ -19,10 +21,15 @@ from betaframe.plans.session import checkpoint_root
 
 @dataclass(frozen=True)
 class LineRules:
-    """A line is boilerplate on more than ``max_share`` of a site's pages and at least ``min_pages`` pages."""
+    """A line is boilerplate on more than ``max_share`` of a site's pages and at least ``min_pages`` pages.
+
+    Up to a share of ``site_wide`` it may also be content of near copies. Such lines stay on pages where they are more
+    than half of the characters that no site-wide line has.
+    """
 
     max_share: float = 0.05
     min_pages: int = 5
+    site_wide: float = 0.5
 
 
 def _line_key(line: Column) -> Column:
@@ -36,7 +43,7 @@ def _lines(text: Column) -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
-    """(site, dropped): the keys of each site's boilerplate lines.
+    """(site, everywhere, partly): the keys of each site's boilerplate lines, site-wide ones and others.
 
     A site's list is bounded by its lines per page over ``max_share``, however
     many pages it has. Counts are summed in the map tasks before the shuffle,
@@ -50,7 +57,9 @@ def boilerplate_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
     often = carried.where(F.col("carriers") >= rules.min_pages)
     found = often.join(F.broadcast(totals.withColumnRenamed("site", "of")), F.col("site").eqNullSafe(F.col("of")))
     found = found.where(F.col("carriers") > rules.max_share * F.col("pages"))
-    return found.groupBy("site").agg(F.collect_list("line").alias("dropped"))
+    everywhere = F.col("carriers") > rules.site_wide * F.col("pages")
+    lists = [F.collect_list(F.when(own, F.col("line"))) for own in (everywhere, ~everywhere)]
+    return found.groupBy("site").agg(lists[0].alias("everywhere"), lists[1].alias("partly"))
 
 
 def drop_site_lines(docs: DataFrame, rules: LineRules | None = None) -> DataFrame:
@@ -63,14 +72,22 @@ def drop_site_lines(docs: DataFrame, rules: LineRules | None = None) -> DataFram
     """
     rules = rules or LineRules()
     checkpoint_root(docs.sparkSession)
-    sites = boilerplate_lines(docs, rules).toDF("__site", "__dropped").checkpoint()
-    size = sites.agg(F.sum(F.size("__dropped"))).first()[0] or 0
+    sites = boilerplate_lines(docs, rules).toDF("__site", "__everywhere", "__partly").checkpoint()
+    size = sites.agg(F.sum(F.size("__everywhere") + F.size("__partly"))).first()[0] or 0
     sites = broadcast_bounded(sites, size, MAX_BROADCAST_ROWS)
     joined = docs.join(sites, F.col("source").eqNullSafe(F.col("__site")), "left")
 
     lines = _lines(F.col("text"))
-    stays = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("__dropped", _line_key(line)))
-    stays = F.when(F.col("__dropped").isNull(), lines).otherwise(stays)
+
+    def without(lines: Column, dropped: str) -> Column:
+        return F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains(dropped, _line_key(line)))
+
+    def characters(lines: str) -> Column:
+        return F.aggregate(lines, F.lit(0), lambda total, line: total + F.length(F.trim(line)))
+
+    joined = joined.withColumn("__own", without(lines, "__everywhere")).withColumn("__rest", without(F.col("__own"), "__partly"))
+    stays = F.when(2 * characters("__rest") < characters("__own"), F.col("__own")).otherwise(F.col("__rest"))
+    stays = F.when(F.col("__site").isNull() & F.col("__everywhere").isNull(), lines).otherwise(stays)
     n_dropped = F.when(F.col("text").isNotNull(), F.size(lines) - F.size("__stays")).otherwise(0)
     changed = joined.withColumn("__stays", stays).withColumn("__n_dropped", n_dropped)
     text = F.array_join("__stays", "\n")

@@ -192,6 +192,17 @@ def test_site_lines_go_where_many_pages_carry_them(spark):
     assert found[200] == ("Menu and more\nelsewhere", 0) and found[201] == (None, 0) and len(found) == 72
 
 
+def test_site_lines_leave_near_copies_whole(spark):
+    story = "\n".join(f"Sentence {n} of a story that was printed more than once." for n in range(8))
+    table = [(n, f"Menu and more\n{story}\nPrinted on day {n}") for n in range(6)]
+    table += [(n, f"Menu and more\nThe page number {n} has a text of its own.\nIn: Sports") for n in range(10, 30)]
+    table += [(n, f"Menu and more\nThe page number {n} has a text of its own.") for n in range(30, 90)]
+    df = spark.createDataFrame(table, "doc_id long, text string").withColumn("source", F.lit("site"))
+    found = {r.doc_id: r.text for r in drop_site_lines(df).collect()}
+    assert found[0] == f"{story}\nPrinted on day 0" and found[5] == f"{story}\nPrinted on day 5"
+    assert found[10] == "The page number 10 has a text of its own." and len(found) == len(table)
+
+
 def test_toxicity_on_held_out_documents(spark):
     # The rude words are invented.
     rng = np.random.default_rng(1)
