@@ -106,20 +106,27 @@ class AnalysisResult:
 
 
 def run_analysis(
-    tables: StudyTables, out_dir: str, params: BetaParams = DEFAULT_PARAMS, on_failure: str = "record"
+    tables: StudyTables,
+    out_dir: str,
+    params: BetaParams = DEFAULT_PARAMS,
+    on_failure: str = "record",
+    skip_invalid: bool = False,
 ) -> AnalysisResult:
     """Run every study end to end and write its files.
 
     Writes under ``out_dir``: ``clean_prices`` and ``rejected_quotes`` (the
     quarantine), ``capital`` and ``rejected_capital_lines``, ``report_csv``
-    (one CSV per study), ``report`` and ``run_status``. Studies whose set-up is
-    invalid are left out, and ``invalid_studies`` says why. A study whose
+    (one CSV per study), ``report`` and ``run_status``. A study whose
     benchmark or target lacks prices produces no report and is recorded in
     ``run_status`` with the reason; with ``on_failure='raise'`` such a study
-    raises instead.
+    raises instead. Any other study is reported with what its data allow: one
+    without peers or capital lines keeps its target and recommendation rows.
+    With ``skip_invalid`` studies that fail a set-up check are left out, and
+    ``invalid_studies`` says why.
     """
     spark = tables.quotes.sparkSession
-    tables = valid_studies(tables, out_dir)
+    if skip_invalid:
+        tables = valid_studies(tables, out_dir)
     study = BetaStudy(tables, params, materialize=True)
     write_by_study(study.clean.select(*CLEAN_COLUMNS), f"{out_dir}/clean_prices", ("series", "obs_date"))
     study.rejected.write.mode("overwrite").parquet(f"{out_dir}/rejected_quotes")

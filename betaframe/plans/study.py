@@ -241,7 +241,7 @@ class BetaStudy:
 
     @cached_property
     def report(self) -> DataFrame:
-        return R.results_report(self.targets, self.betas, self.peers, self.blends)
+        return R.results_report(self.targets, self.betas, self.peers, self.blends, self.params.method)
 
     @cached_property
     def run_status(self) -> DataFrame:
@@ -250,7 +250,7 @@ class BetaStudy:
         bench_ok = (
             self.shorts.filter(F.col("is_benchmark") & F.col("kept")).select("study_id").distinct().withColumn("bench_ok", F.lit(True))
         )
-        n_stocks = self.panel.filter(~F.col("is_benchmark")).groupBy("study_id").agg(F.count_distinct("series").alias("n_stocks"))
+        n_stocks = self.counts.select("study_id", "n_stocks")
         n_fits = self.fits.groupBy("study_id").agg(F.count(F.lit(1)).alias("n_fits"))
         n_peers = self.peers.groupBy("study_id").agg(F.count(F.lit(1)).alias("n_peers"))
         has_target = self.targets.select("study_id").withColumn("target_ok", F.lit(True))

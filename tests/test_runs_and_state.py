@@ -2,11 +2,13 @@
 
 import glob
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from betaframe.operators import report as R
+from betaframe.params import DEFAULT_PARAMS
 from betaframe.plans import pipeline
 from betaframe.plans.study import BetaStudy
 from betaframe.plans.upsert import StudyTable
@@ -87,3 +89,27 @@ def test_stream_refresh_matches_batch(spark, small_tables, expected, scratch):
     start_beta_refresh(spark, os.path.join(source, "*"), small_tables.studies, small_tables.members, out).awaitTermination()
     got = [tuple(r) for r in refreshed_betas(spark, out).collect()]
     assert_same_rows(got, expected["betas"], ["study_id", "series", "b10", "b5", "b3", "w"], rel=1e-12)
+
+
+def test_study_without_capital_lines_keeps_its_report(spark, small_tables, expected, scratch):
+    """Its target and five recommendations stay, in every job that reports, under the method that was run."""
+    with_target = {r[0] for r in expected["report"] if r[3] == "Target"}
+    study = min(with_target)
+    tables = pipeline.restrict_to_studies(small_tables, small_tables.studies.filter(F.col("study_id") == study))
+    tables = replace(tables, capital_rows=tables.capital_rows.limit(0))
+    params = DEFAULT_PARAMS.with_(method="moments")
+    run = pipeline.run_analysis(tables, os.path.join(scratch, "run"), params)
+    (status,) = run.status.collect()
+    assert (status.status, status.n_peers) == ("no_peers", 0) and status.n_stocks >= 5
+    rows = sorted((r.ordinal, r.name, r.method, r.weighted_beta) for r in run.report.collect())
+    assert [r[2] for r in rows] == ["moments"] + ["Combined"] * 5
+    assert [r[3] is None for r in rows] == [False, False, True, True, True, True]
+    csv = pipeline.export_report_csv(run.study, os.path.join(scratch, "csv"))
+    assert csv.count() == 7
+    standing = pipeline.upsert_reports(tables, os.path.join(scratch, "table"), params=params)
+    assert sorted((r.ordinal, r.name, r.method, r.weighted_beta) for r in standing.collect()) == rows
+    pipeline.run_in_batches(tables, os.path.join(scratch, "batches"), n_batches=1, params=params)
+    batches = pipeline.batch_report(spark, os.path.join(scratch, "batches"))
+    assert sorted((r.ordinal, r.name, r.method, r.weighted_beta) for r in batches.collect()) == rows
+    left_out = pipeline.run_analysis(tables, os.path.join(scratch, "strict"), params, skip_invalid=True)
+    assert left_out.report.count() == 0
