@@ -110,6 +110,14 @@ def relevered_peers(members: DataFrame, betas: DataFrame, capital: DataFrame) ->
     )
 
 
+def relever_ratio(members: DataFrame, betas: DataFrame, capital: DataFrame) -> DataFrame:
+    """What a peer's own beta is multiplied by to relever it to the target: ``study_id, series, ordinal, ratio``."""
+    priced = priced_members(members, betas, capital)
+    factor = _relever_factor(F.col("target_tax"), F.col("target_de")) / _relever_factor(F.col("tax_rate"), F.col("debt_to_equity"))
+    peers = priced.filter(F.col("role") == "peer").join(_target_structure(priced), "study_id")
+    return peers.select("study_id", "series", "ordinal", factor.alias("ratio"))
+
+
 def peer_stats(peers: DataFrame, keys: tuple[str, ...] = ("study_id",)) -> DataFrame:
     """Industry statistics of the peers of each study (or other ``keys``), each peer counting once.
 

@@ -16,19 +16,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betaframe.operators import betas as B
+from betaframe.operators import comovement as M
 from betaframe.operators import comparables as C
 from betaframe.operators import diagnostics as D
+from betaframe.operators import dynamics as Y
+from betaframe.operators import intervals as I
 from betaframe.operators import panel as P
 from betaframe.operators import regression as G
 from betaframe.operators import report as R
+from betaframe.operators import resistant as V
 from betaframe.operators import returns as T
 from betaframe.operators import sampling as S
 from betaframe.params import DEFAULT_PARAMS, BetaParams
 from betaframe.plans import pipeline
 from betaframe.plans.session import run_folder
 from betaframe.sources import capital as K
+from betaframe.sources import name_matches as N
 from betaframe.sources import quotes as Q
 from betaframe.sources import sheets as H
+from betaframe.sources import splits as L
 from betaframe.sources.tables import StudyTables, read_table
 
 
@@ -87,6 +93,24 @@ def consolidated_prices(spark: SparkSession, tables_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out}/consolidated_prices")
 
 
+def split_adjusted_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The agreed price histories with stock splits found and earlier prices adjusted for them."""
+    return L.split_adjusted_prices(consolidated_prices(spark, tables_dir), read_table(spark, tables_dir, "benchmarks"))
+
+
+def peer_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Comparables suggested for each study's target from the stocks of all studies."""
+    t = StudyTables.read(spark, tables_dir)
+    return M.peer_candidates(consolidated_prices(spark, tables_dir), t.studies, t.members)
+
+
+def index_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stock measured against every market index, the best explaining one first."""
+    t = StudyTables.read(spark, tables_dir)
+    benchmarks = read_table(spark, tables_dir, "benchmarks")
+    return M.index_comparison(consolidated_prices(spark, tables_dir), t.studies, t.members, benchmarks)
+
+
 def capital_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Equity and debt shares and debt-to-equity per study and company."""
     return K.capital_ingest(read_table(spark, tables_dir, "capital_rows"))
@@ -102,6 +126,11 @@ def capital_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return K.capital_restatements(read_table(spark, tables_dir, "capital_rows"), read_table(spark, tables_dir, "members"))
 
 
+def capital_name_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Companies that capital lines naming no member of their study may mean."""
+    return N.capital_name_matches(read_table(spark, tables_dir, "capital_rows"), read_table(spark, tables_dir, "members"))
+
+
 def leverage_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per member: shares, debt-to-equity, tax rate and relevering factor."""
     return C.leverage_profile(read_table(spark, tables_dir, "members"), K.capital_ingest(read_table(spark, tables_dir, "capital_rows")))
@@ -375,6 +404,36 @@ def rolling_betas(s: "pipeline.BetaStudy") -> DataFrame:
     return B.rolling_betas(whole.returns, whole.verdicts)
 
 
+@_study_result
+def thin_trading_betas(s: "pipeline.BetaStudy") -> DataFrame:
+    """Betas of stocks that follow the market with a delay, next to the plain ones."""
+    return V.thin_trading_betas(s.pairs, s.returns, s.betas, s.params)
+
+
+@_study_result
+def robust_betas(s: "pipeline.BetaStudy") -> DataFrame:
+    """Betas that a few extreme weeks cannot distort, next to the plain ones."""
+    return V.robust_betas(s.pairs, s.fits, s.betas, s.params)
+
+
+@_study_result
+def beta_breaks(s: "pipeline.BetaStudy") -> DataFrame:
+    """The date at which each stock's market sensitivity changed most."""
+    return Y.beta_breaks(s.pairs)
+
+
+@_study_result
+def filtered_betas(s: "pipeline.BetaStudy") -> DataFrame:
+    """Each stock's beta as known after every weekly return."""
+    return Y.filtered_betas(s.pairs, s.fits)
+
+
+@_study_result
+def beta_intervals(s: "pipeline.BetaStudy") -> DataFrame:
+    """A 95% interval for every beta in the study reports."""
+    return I.beta_intervals(s.pairs, s.report, s.tables.members, s.betas, s.capital, s.params)
+
+
 @_study_result
 def settings_comparison(s: "pipeline.BetaStudy") -> DataFrame:
     """Every study's headline under other estimators, horizons and sampling rules."""
