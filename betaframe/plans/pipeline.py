@@ -7,7 +7,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betaframe.functions.joins import broadcast_bounded, table_rows
@@ -24,6 +24,7 @@ from betaframe.plans.upsert import StudyTable
 from betaframe.sources import capital as K
 from betaframe.sources import quotes as Q
 from betaframe.sources import sheets as H
+from betaframe.sources.delivered import study_file
 from betaframe.sources.report_csv import write_report_csv
 from betaframe.sources.tables import StudyTables, write_by_study
 
@@ -39,7 +40,9 @@ __all__ = [
     "upsert_reports",
     "run_in_batches",
     "restrict_to_studies",
+    "study_of_files",
     "run_from_files",
+    "run_single_study",
     "compare_settings",
 ]
 
@@ -144,18 +147,13 @@ def run_analysis(
     return AnalysisResult(study, report, status, out_dir)
 
 
-def run_from_files(
-    study_files: DataFrame, tables: StudyTables, out_dir: str, params: BetaParams = DEFAULT_PARAMS
-) -> AnalysisResult:
-    """Run each study from its delivered price sheet and capital-structure CSV.
+def study_of_files(study_files: DataFrame, tables: StudyTables, params: BetaParams = DEFAULT_PARAMS) -> BetaStudy:
+    """The study plan over delivered price sheets and capital-structure CSV files.
 
     ``study_files`` (file_id, study_id, kind, body) holds files of kind
     ``prices`` and ``capital``; of several the one with the largest file_id is
-    in force. A study lacking either is left out. Writes ``run_status``, which
-    names the studies without benchmark or target prices, ``report`` and
-    ``report_csv`` under ``out_dir``, overwriting those of an earlier run.
+    in force. A study lacking either is left out.
     """
-    spark = study_files.sparkSession
     last = study_files.groupBy("study_id", "kind").agg(F.max("file_id").alias("file_id"))
     both = last.groupBy("study_id").agg(F.count_if(F.col("kind").isin("prices", "capital")).alias("n")).filter("n = 2")
     tables = restrict_to_studies(tables, both)
@@ -167,8 +165,20 @@ def run_from_files(
     universe = broadcast_bounded(universe, table_rows(tables.members, tables.studies))
     prices = Q.clean_prices(Q.classify_cells(cells.join(universe, ["sheet", "series"]), params))
     capital = K.capital_ingest(H.capital_file_lines(files.filter("kind = 'capital'")))
+    return BetaStudy(tables, params, prices=prices, capital=capital)
+
+
+def run_from_files(
+    study_files: DataFrame, tables: StudyTables, out_dir: str, params: BetaParams = DEFAULT_PARAMS
+) -> AnalysisResult:
+    """Run each study from its delivered price sheet and capital-structure CSV.
 
-    study = BetaStudy(tables, params, prices=prices, capital=capital)
+    See :func:`study_of_files` for the files. Writes ``run_status``, which
+    names the studies without benchmark or target prices, ``report`` and
+    ``report_csv`` under ``out_dir``, overwriting those of an earlier run.
+    """
+    spark = study_files.sparkSession
+    study = study_of_files(study_files, tables, params)
     study.run_status.write.mode("overwrite").parquet(f"{out_dir}/run_status")
     study.report.write.mode("overwrite").parquet(f"{out_dir}/report")
     report = spark.read.parquet(f"{out_dir}/report").select(*R.REPORT_COLUMNS)
@@ -176,6 +186,31 @@ def run_from_files(
     return AnalysisResult(study, report, spark.read.parquet(f"{out_dir}/run_status"), out_dir)
 
 
+def run_single_study(
+    spark: SparkSession,
+    price_sheet: str,
+    capital_csv: str,
+    benchmark: str,
+    companies: list[tuple[str, str, float]],
+    out_dir: str,
+    params: BetaParams = DEFAULT_PARAMS,
+) -> AnalysisResult:
+    """Run one study from the paths of its two files.
+
+    ``companies`` lists (series, company name, tax rate), the target first;
+    series are written as in the sheet's header, names as in the capital file.
+    """
+    sheet = price_sheet.rsplit("/", 1)[-1]
+    roles = ["target"] + ["peer"] * (len(companies) - 1)
+    members = [(i, 1, i, role, *company) for i, (role, company) in enumerate(zip(roles, companies), 1)]
+    tables = StudyTables.without_quotes(
+        spark.createDataFrame([(1, sheet, benchmark)], "study_id long, sheet string, benchmark string"),
+        spark.createDataFrame(members, "member_id long, study_id long, ordinal int, role string, series string, company string, tax_rate double"),
+    )
+    files = study_file(spark, price_sheet, 1, "prices", 1).unionByName(study_file(spark, capital_csv, 1, "capital", 2))
+    return run_from_files(files, tables, out_dir, params)
+
+
 def alternative_settings(params: BetaParams = DEFAULT_PARAMS) -> dict[str, BetaParams]:
     """Named variations of ``params``: other estimators, horizons and sampling rules."""
     return {

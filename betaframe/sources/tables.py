@@ -24,6 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 TABLE_NAMES = ("quotes", "studies", "members", "capital_rows", "sheet_files", "benchmarks")
 
 
+QUOTES_SCHEMA = (
+    "quote_id long, sheet string, col_idx int, row_no int, series string, date_text string, price_text string, loaded_at timestamp"
+)
+CAPITAL_SCHEMA = "row_id long, study_id long, line_no int, company_text string, ev_text string, dv_text string"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``<folder>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
@@ -58,6 +64,12 @@ class StudyTables:
             benchmarks=optional("benchmarks"),
         )
 
+    @classmethod
+    def without_quotes(cls, studies: DataFrame, members: DataFrame) -> "StudyTables":
+        """Studies whose prices and capital lines come from elsewhere, such as delivered files."""
+        spark = studies.sparkSession
+        return cls(spark.createDataFrame([], QUOTES_SCHEMA), studies, members, spark.createDataFrame([], CAPITAL_SCHEMA))
+
     def with_quotes(self, quotes: DataFrame) -> "StudyTables":
         """The same studies over another set of quote cells."""
         return StudyTables(quotes, self.studies, self.members, self.capital_rows, self.sheet_files, self.benchmarks)
