@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from betaframe.llm.tables import read_table
+from betaframe.plans.session import checkpoint_root
 
 # Names of sites to block and to allow, written as words; they teach the classifier.
 BLOCKED_NAMES = """
@@ -143,7 +144,8 @@ def score_names(names: DataFrame, words: DataFrame, rules: UrlRules) -> DataFram
     evidence = word_evidence(rules)
     spark = names.sparkSession
     taught = spark.createDataFrame([(word, 1) for word in sorted(evidence)], "word string, n long")
-    counts = words.unionByName(taught).groupBy("word").agg(F.sum("n").alias("n"))
+    checkpoint_root(spark)
+    counts = words.unionByName(taught).groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
     total = counts.agg(F.sum("n")).first()[0] or 1
     starts = names.select("name", F.explode(F.expr("sequence(1, length(name))")).alias("start"))
     lengths = F.explode(F.sequence(F.lit(2), F.least(F.lit(rules.longest_word), F.length("name") - F.col("start") + 1)))
@@ -178,22 +180,27 @@ def judge_urls(pages: DataFrame, rules: UrlRules, words: DataFrame) -> DataFrame
     host, path = host_and_path(F.col("url"))
     urls = pages.select("page_id", host.alias("host"), path.alias("path"))
     urls = urls.withColumn("match", matching_rule(F.col("host"), F.col("path"), rules.rules))
-    urls = urls.withColumn("names", F.when(F.col("match").isNull(), letter_runs(F.concat("host", F.lit("/"), "path"))))
+    ruled = urls.where("match is not null").select("page_id", "host", "path", "match.rule", "match.verdict")
 
     # Most urls share their sites' names, so each set of names is scored once.
-    sets = urls.where("match is null").select("names").distinct()
+    rest = urls.where("match is null").withColumn("names", letter_runs(F.concat("host", F.lit("/"), "path")))
+    sets = rest.select("names").distinct()
     names = sets.select(F.explode("names").alias("name")).distinct()
     telling = score_names(names, words, rules).where("evidence <> 0")
     scored = sets.select("names", F.explode("names").alias("name")).join(telling, "name")
     scored = scored.groupBy("names").agg(F.sum("evidence").alias("evidence"))
 
     prior = math.log(rules.blocked_share / (1 - rules.blocked_share))
-    chance = 1 / (1 + F.exp(-(F.coalesce("evidence", F.lit(0.0)) + prior)))
-    judged = urls.join(scored, "names", "left").withColumn("score", F.when(F.col("match").isNull(), chance))
-    own = F.when(F.col("score") > 0.5, "block").otherwise("allow")
-    return judged.select(
-        "page_id", "host", "path", F.col("match.rule").alias("rule"), F.coalesce("match.verdict", own).alias("verdict"), "score"
+    score = 1 / (1 + F.exp(-(F.coalesce("evidence", F.lit(0.0)) + prior)))
+    judged = rest.join(scored, "names", "left").select(
+        "page_id",
+        "host",
+        "path",
+        F.lit(None).cast("string").alias("rule"),
+        F.when(score > 0.5, "block").otherwise("allow").alias("verdict"),
+        score.alias("score"),
     )
+    return judged.unionByName(ruled.withColumn("score", F.lit(None).cast("double")))
 
 
 # The policy for the pages table: English pages of example.com and French and Spanish ones under .net are not wanted.
