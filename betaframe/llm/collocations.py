@@ -37,7 +37,6 @@ LONGEST = 4
 # a bit with a frequent one is counted in vain and dropped later.
 FILTER_BITS = 1 << 27
 FILTER_PART = 1 << 17
-SLICE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -52,7 +51,7 @@ class CollocationRules:
     min_count: int = 30
     covered_pct: int = 80
     top: int = 2000
-    group_positions: int = 2_000_000
+    group_positions: int = 300_000
 
 
 @dataclass(frozen=True)
@@ -120,14 +119,14 @@ def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Words
         languages = batch.column("lang").dictionary_encode()
         for code, language in enumerate(languages.dictionary.to_pylist()):
             own = batch.column("text").filter(pa.array(np.asarray(languages.indices) == code))
-            for _, _, data, bounds in text_slices(own, SLICE_BYTES):
+            for _, _, data, bounds in text_slices(own):
                 words = split_words(data, bounds)
                 if len(words.hashes):
                     yield language, words
 
 
 def count_prefixes(texts: DataFrame, heavy_share: float) -> DataFrame:
-    """(lang, depth, prefix, word, n): every word's count, and word pairs and triples frequent enough to burden a group.
+    """(lang, depth, prefix, word, n) of each slice: its words, and word pairs and triples frequent enough to burden a group.
 
     Pairs and triples below ``heavy_share`` of a slice are left out there, so
     their sums may fall short by that share.
@@ -150,18 +149,18 @@ def count_prefixes(texts: DataFrame, heavy_share: float) -> DataFrame:
                 columns = [languages, depths, pa.array(keys.view(np.int64)), texts, pa.array(n)]
                 yield pa.RecordBatch.from_arrays(columns, ["lang", "depth", "prefix", "word", "n"])
 
-    found = texts.mapInArrow(count, "lang string, depth int, prefix long, word binary, n long")
-    return found.groupBy("lang", "depth", "prefix").agg(F.max("word").alias("word"), F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "lang string, depth int, prefix long, word binary, n long")
 
 
 def frequent_bits(prefixes: DataFrame) -> np.ndarray:
     """A bit table of fixed size in which every word of ``prefixes`` has its bit."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros(FILTER_BITS, dtype=bool)
+        table = np.zeros(FILTER_BITS // 8, dtype=np.uint8)
         for batch in batches:
-            bits[batch.column("prefix").to_numpy().view(np.uint64) % np.uint64(FILTER_BITS)] = True
-        parts = np.packbits(bits).reshape(-1, FILTER_PART // 8)
+            at = batch.column("prefix").to_numpy().view(np.uint64) % np.uint64(FILTER_BITS)
+            np.bitwise_or.at(table, at >> np.uint64(3), (128 >> (at & np.uint64(7))).astype(np.uint8))
+        parts = table.reshape(-1, FILTER_PART // 8)
         used = np.flatnonzero(parts.any(axis=1))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array([parts[at].tobytes() for at in used], pa.binary())], ["part", "bits"])
 
@@ -253,6 +252,7 @@ def count_phrases(positions: DataFrame, partitioning: Partitioning, min_count: i
                 parts.append(np.frombuffer(packed, np.uint64, LONGEST * size).reshape(LONGEST, size))
                 counts.append(np.frombuffer(packed, np.uint32, size, 8 * LONGEST * size))
         columns, n = np.concatenate(parts, axis=1), np.concatenate(counts).astype(np.int64)
+        parts.clear()
         order = np.lexsort(columns[::-1])
         columns, n = columns[:, order], n[order]
         prefix_words = shared.value.prefix_words(columns)
@@ -317,9 +317,11 @@ def collocations(docs: DataFrame, rules: CollocationRules | None = None) -> Data
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     # Half a group's positions, as a share of the corpus if words took two bytes: no heavy prefix is missed.
-    path = f"{run_folder(spark, 'collocations')}/prefixes"
-    count_prefixes(texts, rules.group_positions / max(size, 1)).write.parquet(path)
-    prefixes = spark.read.parquet(path)
+    folder = run_folder(spark, "collocations")
+    count_prefixes(texts, rules.group_positions / max(size, 1)).write.parquet(f"{folder}/slices")
+    slices = spark.read.parquet(f"{folder}/slices")
+    slices.groupBy("lang", "depth", "prefix").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/prefixes")
+    prefixes = spark.read.parquet(f"{folder}/prefixes")
     totals = prefixes.where("depth = 1").groupBy("lang").agg(F.sum("n").alias("n"))
     groups = {row.lang: 1 + row.n // rules.group_positions for row in totals.collect()}
     heavy = prefixes.where(F.col("n") >= rules.group_positions // 2).select("prefix").toPandas()["prefix"].to_numpy(np.int64)
@@ -330,8 +332,11 @@ def collocations(docs: DataFrame, rules: CollocationRules | None = None) -> Data
     # Ranks with all ties first, so that only phrases which may be reported need their texts.
     best = F.rank().over(_order("score", "a"))
     scored = scored.withColumn("best", best).where(F.col("best") <= rules.top).drop("best")
+    scored = scored.checkpoint()
     spelled = scored.select("lang", "words", F.posexplode("words").alias("at", "prefix"))
-    spelled = spelled.join(words.select("lang", "prefix", F.col("word").cast("string").alias("word")), ["lang", "prefix"])
+    spelling = slices.where("depth = 1").join(spelled.select("lang", "prefix").distinct(), ["lang", "prefix"], "left_semi")
+    spelling = spelling.groupBy("lang", "prefix").agg(F.max("word").cast("string").alias("word"))
+    spelled = spelled.join(spelling, ["lang", "prefix"])
     spelled = spelled.groupBy("lang", "words").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("spelled"))
     named = scored.join(spelled, ["lang", "words"]).withColumn("phrase", F.array_join("spelled.word", " "))
     ranked = named.withColumn("rank", F.row_number().over(_order("score", "a", "phrase"))).where(F.col("rank") <= rules.top)
