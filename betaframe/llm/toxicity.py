@@ -6,8 +6,9 @@ shared lower order, whose counts come from both classes. A word's score is the
 difference of its log-likelihoods under the toxic and the ordinary model,
 divided by its length. As the lower order is shared, a rare expression that
 neither class knows scores near zero, and a new form of a toxic word is
-recognised by its known part. A document is as toxic as its strongest words; a
-logistic curve turns that into a probability.
+recognised by its known part. A document is judged by the mean over all its
+words and by its strongest ones, as a few words can make a long text toxic; a
+logistic curve turns both into a probability.
 """
 
 from __future__ import annotations
@@ -21,23 +22,23 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from betaframe.functions.joins import broadcast_bounded
 from betaframe.llm.tables import read_table
 from betaframe.llm.tokens import text_groups
 
 
 @dataclass(frozen=True)
 class ToxicityRules:
-    """``calibration_rows`` bounds the labelled rows that fit the logistic curve.
+    """``training_rows`` bounds the labelled rows that teach the model, ``calibration_rows`` those that fit the curve.
 
-    All other labelled rows are counted. ``max_sequences`` bounds the model
-    that is sent to the tasks: the most frequent character sequences stay.
+    Within these bounds every labelled row and every character sequence counts.
     """
 
     discount: float = 0.75
     threshold: float = 0.7
     strongest: int = 2
+    training_rows: int = 1_000_000
     calibration_rows: int = 20_000
-    max_sequences: int = 4_000_000
 
 
 MAX_WORDS = 1_000_000
@@ -146,8 +147,8 @@ def count_sequences(docs: DataFrame) -> DataFrame:
     return found.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
 
 
-def strongest_words(docs: DataFrame, model: WordModel, count: int) -> DataFrame:
-    """``docs`` with ``__evidence``, the mean score of the ``count`` strongest words of ``text``."""
+def with_evidence(docs: DataFrame, model: WordModel, count: int) -> DataFrame:
+    """``docs`` with the mean score of the distinct words of ``text``: ``__whole`` of all, ``__strongest`` of the top ``count``."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in docs.schema.fields)
     at_text = [name.lower() for name in docs.columns].index("text")
@@ -164,52 +165,58 @@ def strongest_words(docs: DataFrame, model: WordModel, count: int) -> DataFrame:
                     missing = list(set().union(*words))
                 if missing:
                     known.update(zip(missing, shared.value.score(missing).tolist()))
-                evidence = [sum(sorted(map(known.__getitem__, own), reverse=True)[:count]) / count for own in words]
-                columns = [*batch.slice(first, last - first).columns, pa.array(evidence, pa.float64())]
-                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "__evidence"])
+                scores = [sorted(map(known.__getitem__, own), reverse=True) for own in words]
+                evidence = [sum(own) / max(len(own), 1) for own in scores], [sum(own[:count]) / count for own in scores]
+                columns = [*batch.slice(first, last - first).columns, *[pa.array(values, pa.float64()) for values in evidence]]
+                yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "__whole", "__strongest"])
 
-    return docs.mapInArrow(score, f"{schema}, __evidence double")
+    return docs.mapInArrow(score, f"{schema}, __whole double, __strongest double")
 
 
-def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of the logistic curve, with targets drawn in from 0 and 1 as in Platt scaling."""
+def fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Weights of the columns of ``evidence`` and an offset, with targets drawn in from 0 and 1 as in Platt scaling."""
     positive = toxic.sum()
     negative = len(toxic) - positive
+    weights = np.zeros(evidence.shape[1] + 1)
+    weights[-1] = np.log((positive + 0.01) / (negative + 1))
     if not positive or not negative:
-        return 0.0, float(np.log((positive + 0.01) / (negative + 1)))
+        return weights
     target = np.where(toxic == 1, (positive + 1) / (positive + 2), 1 / (negative + 2))
     features = np.column_stack([evidence, np.ones(len(evidence))])
-    weights = np.array([0.0, np.log(positive / negative)])
     for _ in range(100):
         chance = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
         slope = features.T @ (target - chance) - 1e-3 * weights
-        curve = (features * (chance * (1 - chance))[:, None]).T @ features + 1e-3 * np.eye(2)
+        curve = (features * (chance * (1 - chance))[:, None]).T @ features + 1e-3 * np.eye(len(weights))
         step = np.linalg.solve(curve, slope)
         weights = weights + step * min(1.0, 5.0 / max(np.abs(step).max(), 1e-9))
-    return float(weights[0]), float(weights[1])
+    return weights
 
 
 def _fold(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string"))
 
 
-def learn(docs: DataFrame, labels: DataFrame, rules: ToxicityRules) -> tuple[WordModel, float, float]:
-    """The word model and the slope and offset of its curve, from the labelled documents not held out."""
+def learn(docs: DataFrame, labels: DataFrame, rules: ToxicityRules) -> tuple[WordModel, np.ndarray]:
+    """The word model and the weights of its curve, from the labelled documents not held out.
+
+    The labels are few enough to be broadcast, so no text is shuffled.
+    """
     fold = _fold(F.col("doc_id"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where(fold % 3 != 1)
     known = labels.where("toxic in (0, 1) and doc_id is not null").where(fold % 3 != 1)
     known = known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
     curve_part = F.floor(fold / 3) % 5 == 0
 
-    counts = count_sequences(docs.join(known.where(~curve_part), "doc_id"))
-    counts = counts.orderBy(F.desc(F.expr("toxic + ordinary")), "key").limit(rules.max_sequences)
+    teaching = known.where(~curve_part).orderBy(F.xxhash64("doc_id")).limit(rules.training_rows)
+    counts = count_sequences(docs.join(broadcast_bounded(teaching, rules.training_rows), "doc_id"))
     counts = counts.toPandas().astype(np.int64)
     model = WordModel.from_counts(*(counts[name].to_numpy() for name in ("key", "toxic", "ordinary")), rules.discount)
 
     sample = known.where(curve_part).orderBy(F.xxhash64("doc_id")).limit(rules.calibration_rows)
-    seen = strongest_words(docs.join(F.broadcast(sample), "doc_id").select("text", "toxic"), model, rules.strongest)
-    seen = seen.select("toxic", "__evidence").toPandas()
-    return model, *fit_curve(seen["__evidence"].to_numpy(float), seen["toxic"].to_numpy(int))
+    sample = broadcast_bounded(sample, rules.calibration_rows)
+    seen = with_evidence(docs.join(sample, "doc_id").select("text", "toxic"), model, rules.strongest)
+    seen = seen.select("toxic", "__whole", "__strongest").toPandas()
+    return model, fit_curve(seen[["__whole", "__strongest"]].to_numpy(float), seen["toxic"].to_numpy(int))
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame, rules: ToxicityRules | None = None) -> DataFrame:
@@ -222,10 +229,10 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, rules: ToxicityRules | Non
     labels of both classes all texts get the share of toxic labels.
     """
     rules = rules or ToxicityRules()
-    model, slope, offset = learn(docs, labels, rules)
-    scored = strongest_words(docs, model, rules.strongest)
-    score = 1 / (1 + F.exp(-(F.col("__evidence") * slope + offset)))
-    return scored.withColumn("__toxicity", score).drop("__evidence")
+    model, weights = learn(docs, labels, rules)
+    whole, strongest, offset = map(float, weights)
+    score = 1 / (1 + F.exp(-(F.col("__whole") * whole + F.col("__strongest") * strongest + offset)))
+    return with_evidence(docs, model, rules.strongest).withColumn("__toxicity", score).drop("__whole", "__strongest")
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, rules: ToxicityRules | None = None) -> DataFrame:
