@@ -33,7 +33,12 @@ MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"display\s*:\s*none|\shidden\b|aria-hidden\s*=\s*[\"']?true", re.IGNORECASE)
+# An element that is not shown: by its style, for readers of screens, or by the attribute of that name.
+HIDDEN = re.compile(
+    r"\bstyle\s*=\s*(?:\"[^\"]*display\s*:\s*none|'[^']*display\s*:\s*none|display\s*:\s*none)"
+    r"|\baria-hidden\s*=\s*[\"']?true|^(?:[^\"']|\"[^\"]*\"|'[^']*')*?(?<=\s)hidden(?![\w:-])",
+    re.IGNORECASE,
+)
 
 # Elements whose content is no text of the page, if they are closed.
 SKIPPED = frozenset("noscript template svg math iframe object select button".split())
@@ -141,7 +146,9 @@ def _lift_wrappers(elements: list[Element]) -> None:
 
 def _element_scores(elements: list[Element], weights: ExtractionWeights) -> list[float]:
     """What each container adds to the score of its blocks, with those around it."""
-    scores, inside = [0.0], [False]
+    # Where a page marks no article, all of it is taken for text that nothing speaks against.
+    marked = any(own.kind == "article" and own.against != "rest" for own in elements)
+    scores, inside = [0.0 if marked else weights.text_name], [False]
     for own in elements[1:]:
         score, within = scores[own.parent], inside[own.parent]
         if own.against == "rest" or own.against == "head" and not within:
