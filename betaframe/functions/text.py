@@ -29,11 +29,20 @@ def parse_dmy_date(text: Column, date_format: str = "d/M/yyyy") -> Column:
 
     The pattern accepts one or two digits for day and month and exactly a
     four-digit year, and rejects impossible dates such as 31/02/2016.
+
+    Almost every cell already has one of the plain shapes, which need neither
+    trimming nor a pattern; only the others take the general way.
     """
     # Spark reads a signed year of any length, so other signs than the format's own are ruled out first.
     t = strip_ws(text)
     signs = "".join(sorted({c for c in date_format if not c.isalpha()}))
-    return F.when(F.translate(t, "0123456789" + signs, "") == "", F.try_to_date(t, date_format))
+    general = F.when(F.translate(t, "0123456789" + signs, "") == "", F.try_to_date(t, date_format))
+    if date_format != "d/M/yyyy":
+        return general
+    plain = F.translate(text, "123456789", "000000000").isin("0/0/0000", "00/0/0000", "0/00/0000", "00/00/0000")
+    year, month = F.substring_index(text, "/", -1), F.substring_index(F.substring_index(text, "/", 2), "/", -1)
+    iso = F.concat(year, F.lit("-"), month, F.lit("-"), F.substring_index(text, "/", 1))
+    return F.when(plain, iso.try_cast("date")).otherwise(general)
 
 
 def parse_decimal(text: Column) -> Column:
@@ -42,11 +51,14 @@ def parse_decimal(text: Column) -> Column:
     ``try_cast`` alone would accept ``NaN``, ``Infinity`` and suffixes such
     as ``1d``, so the text must consist of decimal characters only; grouping
     commas make it unparseable. The check is a character translation, far
-    cheaper than a regular expression on the widest table.
+    cheaper than a regular expression on the widest table. Short text of
+    digits, signs and points cannot overflow and is converted at once.
     """
     t = strip_ws(text)
     v = F.when(F.translate(t, DECIMAL_CHARS, "") == "", t.try_cast("double"))
-    return F.when((v < F.lit(float("inf"))) & (v > F.lit(float("-inf"))), v)
+    general = F.when((v < F.lit(float("inf"))) & (v > F.lit(float("-inf"))), v)
+    plain = (F.length(text) < 300) & (F.translate(text, "0123456789+-.", "") == "")
+    return F.when(plain, text.try_cast("double")).otherwise(general)
 
 
 def parse_percent(text: Column) -> Column:

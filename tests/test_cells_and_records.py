@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from betaframe.functions.text import parse_dmy_date, strip_ws
+from betaframe.functions.text import parse_decimal, parse_dmy_date, strip_ws
 from betaframe.operators import regression as G
 from betaframe.sources.capital import capital_ingest
 from betaframe.sources.sheets import csv_cells, decode_files, sheet_file_ingest
@@ -29,6 +29,16 @@ def test_signed_years_are_no_dates(spark):
     assert [r[0] for r in df.select(parse_dmy_date(F.col("d"))).collect()] == [None, None, dt.date(2015, 1, 5), None]
 
 
+def test_plain_and_padded_cells_are_read_alike(spark):
+    dates = ["5/1/2015", "05/01/2015", "29/2/2016", "29/2/2015", "0/1/2015", "1/13/2015", "1/1/0000", "1/1/15", "1/1/20155", "1-1-2015", "", None]
+    prices = ["18.5", "-3", "+.5", "5.", ".", "1e3", "1e999", "9" * 400, "1d", "NaN", "1,000", "--1", "", None]
+    for texts, parse in ((dates, parse_dmy_date), (prices, parse_decimal)):
+        df = spark.createDataFrame([(t, None if t is None else f"\u00a0{t} ") for t in texts], "plain string, padded string")
+        found = df.select(*(parse(F.col(c)).cast("string") for c in df.columns)).collect()
+        assert [r[0] for r in found] == [r[1] for r in found]
+        assert sum(r[0] is not None for r in found) == (4 if parse is parse_dmy_date else 5)
+
+
 def test_cells_of_any_length(spark):
     long_text = "x, " * 40_000
     df = spark.createDataFrame([(f'a,"{long_text}",,"say ""hi"""',)], "line string")
