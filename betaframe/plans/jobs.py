@@ -28,6 +28,7 @@ from betaframe.operators import resistant as V
 from betaframe.operators import returns as T
 from betaframe.operators import sampling as S
 from betaframe.params import DEFAULT_PARAMS, BetaParams
+from betaframe.plans import backtest as A
 from betaframe.plans import pipeline
 from betaframe.plans.session import run_folder
 from betaframe.sources import capital as K
@@ -428,6 +429,12 @@ def filtered_betas(s: "pipeline.BetaStudy") -> DataFrame:
     return Y.filtered_betas(s.pairs, s.fits)
 
 
+@_study_result
+def blend_backtest(s: "pipeline.BetaStudy") -> DataFrame:
+    """Recommended betas of past year ends against the target's beta over the three years that followed."""
+    return A.blend_backtest(s)
+
+
 @_study_result
 def beta_intervals(s: "pipeline.BetaStudy") -> DataFrame:
     """A 95% interval for every beta in the study reports."""
