@@ -54,8 +54,10 @@ def boilerplate_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
     lines = pages.select("site", "page", F.explode(F.array_distinct(F.transform(worded, _line_key))).alias("line"))
     carried = lines.distinct().groupBy("site", "line").agg(F.count("*").alias("carriers"))
     totals = pages.groupBy("site", "page").agg(F.lit(1).alias("one")).groupBy("site").agg(F.count("*").alias("pages"))
+    totals = totals.toDF("of", "pages").checkpoint()
+    totals = broadcast_bounded(totals, totals.count())
     often = carried.where(F.col("carriers") >= rules.min_pages)
-    found = often.join(F.broadcast(totals.withColumnRenamed("site", "of")), F.col("site").eqNullSafe(F.col("of")))
+    found = often.join(totals, F.col("site").eqNullSafe(F.col("of")))
     found = found.where(F.col("carriers") > rules.max_share * F.col("pages"))
     everywhere = F.col("carriers") > rules.site_wide * F.col("pages")
     lists = [F.collect_list(F.when(own, F.col("line"))) for own in (everywhere, ~everywhere)]
