@@ -38,13 +38,15 @@ from betaframe.plans.session import run_folder
 class RepeatRules:
     """``window``: bytes of a repeated string. ``gram``: bytes of the hashed sequences.
 
-    ``flush_bytes`` of text are sorted at once in a task. A group of more than
+    ``flush_bytes`` of text are sorted at once in a task. The number of buckets follows the
+    corpus, so that one holds the runs of about ``bucket_bytes`` of text. A group of more than
     ``max_group`` different texts is dealt out by single windows instead.
     """
 
     window: int = 100
     gram: int = 24
     flush_bytes: int = 8 << 20
+    bucket_bytes: int = 16 << 20
     max_group: int = 50_000
 
 
@@ -277,16 +279,17 @@ def remove_repeats(docs: DataFrame, rules: RepeatRules | None = None) -> DataFra
     rules = rules or RepeatRules()
     spark = docs.sparkSession
     folder = run_folder(spark, "repeated-text")
-    buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    size = docs.agg(F.sum(F.octet_length(text).cast("long"))).first()[0] or 0
+    buckets = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")), size // rules.bucket_bytes)
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     variant = F.xxhash64(text).bitwiseAND((1 << 30) - 1)
     plain = docs.select(doc.alias("doc"), variant.alias("variant"), text.alias("text"))
 
-    match_runs(window_runs(plain, buckets, rules), rules).write.parquet(f"{folder}/runs")
+    match_runs(window_runs(plain, buckets, rules).repartition(buckets, "bucket"), rules).write.parquet(f"{folder}/runs")
     runs = spark.read.schema(FOUND_SCHEMA).parquet(f"{folder}/runs")
     # The index sorts text, so it gets more and smaller buckets.
-    fetched = fetch_texts(plain, runs.where("group is not null"), 4 * buckets, rules)
+    fetched = fetch_texts(plain, runs.where("group is not null"), 4 * buckets, rules).repartition(buckets, "bucket")
     late = runs.where("group is null").select("doc", "start", "windows").unionByName(index_texts(fetched, rules))
     spans = late.groupBy(F.col("doc").alias("__doc"), F.shiftright("start", 32).alias("__variant")).agg(
         F.collect_list(F.struct((F.col("start").bitwiseAND(0xFFFFFFFF)).alias("start"), "windows")).alias("__spans")

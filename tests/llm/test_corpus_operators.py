@@ -67,7 +67,8 @@ def without_seen_windows(table):
 
 def test_repeated_text_matches_all_windows(docs):
     wanted = without_seen_windows(TEXTS)
-    for rules in (RepeatRules(), RepeatRules(max_group=0, flush_bytes=100)):
+    many_buckets = RepeatRules(bucket_bytes=sum(len(text or "") for _, text in TEXTS) // 30 + 1)
+    for rules in (RepeatRules(), RepeatRules(max_group=0, flush_bytes=100), many_buckets):
         assert rows(remove_repeats(docs, rules), "doc_id", "n_bytes", "n_removed", "kept_sha256") == wanted
 
 
