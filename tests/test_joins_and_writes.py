@@ -90,3 +90,41 @@ def test_price_steps_meet_broadcast_panel_starts(spark, data_root):
     # The join that cuts each price step at its study's start, keyed on study_id alone.
     cuts = [ln for ln in plan.splitlines() if "Join [study_id#" in ln and "next_idx#" in ln]
     assert cuts and all("BroadcastHashJoin" in ln and "BuildRight" in ln for ln in cuts)
+
+
+def _unassisted_plan(spark, make):
+    """The plan of ``make()`` where Spark neither broadcasts by itself nor replans."""
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _plan(make())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+
+
+def test_prices_are_shuffled_once_on_the_way_to_the_regressions(spark):
+    from betaframe.operators import regression as G
+    from betaframe.operators import returns as T
+
+    panel = spark.createDataFrame([], "study_id long, series string, obs_date date, price double, is_filled boolean, is_benchmark boolean")
+    samples = spark.createDataFrame([], "study_id long, horizon int, weekday int, obs_date date, position int, prev_date date")
+    usable = spark.createDataFrame([], "study_id long, horizon int, weekday int, obs_date date, mkt_ret double")
+    plan = _unassisted_plan(spark, lambda: G.regression_moments(T.beta_pairs(T.weekly_returns(panel, samples), usable)))
+    # One each for prices, sample dates and benchmark returns.
+    assert plan.count("Exchange hashpartitioning(") == 3
+
+
+def test_rejected_cells_meet_broadcast_repeated_dates(spark):
+    from betaframe.sources import quotes as Q
+
+    cells = spark.createDataFrame(
+        [(1, 1, "A", 1, "5/1/2015", "10"), (2, 1, "A", 2, "5/1/2015", "11"), (3, 1, "A", 3, "6/1/2015", "12"), (4, 1, "A", 4, "no date", "13")],
+        "quote_id long, study_id long, series string, row_no int, date_text string, price_text string",
+    ).withColumn("is_benchmark", F.lit(False))
+    classified = Q.classify_cells(cells)
+    clean = Q.clean_prices(classified)
+    found = {(r.quote_id, r.reason) for r in Q.rejected_quotes(classified, clean).collect()}
+    assert found == {(1, "superseded"), (4, "bad_date")}
+    assert "SortMergeJoin" not in _unassisted_plan(spark, lambda: Q.rejected_quotes(classified, clean))
