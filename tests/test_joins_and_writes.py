@@ -128,3 +128,19 @@ def test_rejected_cells_meet_broadcast_repeated_dates(spark):
     found = {(r.quote_id, r.reason) for r in Q.rejected_quotes(classified, clean).collect()}
     assert found == {(1, "superseded"), (4, "bad_date")}
     assert "SortMergeJoin" not in _unassisted_plan(spark, lambda: Q.rejected_quotes(classified, clean))
+
+
+def test_cells_are_dealt_out_by_series_once_and_not_merged_before(spark):
+    """Merging cells that hardly ever repeat before the shuffle fills memory and disk for nothing."""
+    from betaframe.operators import panel as P
+    from betaframe.sources import quotes as Q
+
+    cells = spark.createDataFrame(
+        [(1, 1, "A", 1, "5/1/2015", "10"), (2, 1, "A", 2, "5/1/2015", "11"), (3, 1, "A", 3, "7/1/2015", "12"), (4, 1, "A", 4, "no date", "13")],
+        "quote_id long, study_id long, series string, row_no int, date_text string, price_text string",
+    ).withColumn("is_benchmark", F.lit(False))
+    prices = P.with_next_dates(Q.clean_prices(Q.classify_cells(cells)))
+    found = [(r.obs_date.day, r.price, r.row_no, r.first_row_no, r.next_date and r.next_date.day) for r in prices.collect()]
+    assert sorted(found) == [(5, 11.0, 2, 1, 7), (7, 12.0, 3, 3, None)]
+    plan = _unassisted_plan(spark, lambda: prices.select("*"))
+    assert plan.count("Exchange hashpartitioning(") == 1 and "Aggregate" not in plan
