@@ -144,3 +144,13 @@ def test_cells_are_dealt_out_by_series_once_and_not_merged_before(spark):
     assert sorted(found) == [(5, 11.0, 2, 1, 7), (7, 12.0, 3, 3, None)]
     plan = _unassisted_plan(spark, lambda: prices.select("*"))
     assert plan.count("Exchange hashpartitioning(") == 1 and "Aggregate" not in plan
+
+
+def test_moment_estimator_shares_the_regressions_of_least_squares(spark, data_root):
+    import os
+
+    from betaframe.plans.study import BetaStudy
+    from betaframe.sources.tables import StudyTables
+
+    study = BetaStudy(StudyTables.read(spark, os.path.join(data_root, "sf0.001")))
+    assert study.with_params(study.params.with_(method="moments")).moments is study.moments
