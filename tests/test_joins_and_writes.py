@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from betaframe.functions.joins import broadcast_bounded
+from betaframe.functions.joins import broadcast_bounded, deal_out
 from betaframe.sources.tables import write_by_study
 
 
@@ -30,6 +30,12 @@ def test_broadcast_only_within_the_bound(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
 
 
+def test_tasks_follow_the_number_of_rows(spark):
+    rows = spark.range(1000).withColumn("study_id", F.col("id") % 50)
+    assert deal_out(rows, 1000, "study_id", rows_per_task=40).rdd.getNumPartitions() == 25
+    assert "REPARTITION_BY_COL" in _plan(deal_out(rows, 1000, "study_id"))
+
+
 def test_large_study_is_split_and_files_stay_few(spark):
     # One study holds 90% of the rows over 20 series; two small studies hold the rest.
     hot = spark.range(9000).select(F.lit(1).alias("study_id"), (F.col("id") % 20).cast("string").alias("series"), F.col("id").alias("v"))
@@ -154,3 +160,14 @@ def test_moment_estimator_shares_the_regressions_of_least_squares(spark, data_ro
 
     study = BetaStudy(StudyTables.read(spark, os.path.join(data_root, "sf0.001")))
     assert study.with_params(study.params.with_(method="moments")).moments is study.moments
+
+
+def test_sampling_rules_share_the_price_histories(spark, data_root):
+    import os
+
+    from betaframe.plans.study import BetaStudy
+    from betaframe.sources.tables import StudyTables
+
+    study = BetaStudy(StudyTables.read(spark, os.path.join(data_root, "sf0.001")))
+    loose = study.with_params(study.params.with_(strict=False))
+    assert set(loose.returns.inputFiles()) >= set(study.histories.inputFiles())
