@@ -44,15 +44,18 @@ def year_end_runs(study: BetaStudy) -> BetaStudy:
     def per_year(df: DataFrame) -> DataFrame:
         return df.join(years, "study_id").select(run, *[c for c in df.columns if c != "study_id"])
 
-    # A price enters the runs of its own and all later years.
+    # A price enters the runs of its own and all later years. The copies are made where they are read, never written.
     dated = years.groupBy("study_id").agg(F.collect_set("year").alias("years"))
     dated = broadcast_bounded(dated, table_rows(study.tables.studies))
     later = F.explode(F.filter("years", lambda year: year >= F.year("obs_date"))).alias("year")
-    prices = study.clean.join(dated, "study_id").select("study_id", later, "series", "obs_date", "price", "is_benchmark")
-    prices = prices.select(run, "series", "obs_date", "price", "is_benchmark")
+    columns = ["series", "obs_date", "price", "is_benchmark"]
+    prices = study.clean.join(dated, "study_id").select("study_id", later, *columns, "next_date")
+    next_date = F.when(F.year("next_date") <= F.col("year"), F.col("next_date")).alias("next_date")
     t = study.tables
     tables = StudyTables(t.quotes, per_year(t.studies), per_year(t.members), t.capital_rows)
-    return BetaStudy(tables, study.params, study.materialize, prices=prices, capital=per_year(study.capital))
+    runs = BetaStudy(tables, study.params, study.materialize, capital=per_year(study.capital))
+    runs.clean = prices.select(run, *columns, next_date)
+    return runs
 
 
 def blend_backtest(study: BetaStudy) -> DataFrame:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from betaframe.plans.backtest import blend_backtest
+from betaframe.plans.backtest import blend_backtest, year_end_runs
 from betaframe.plans.study import BetaStudy
 from betaframe.sources.tables import StudyTables
 
@@ -38,6 +38,15 @@ def inputs(spark):
     return StudyTables.without_quotes(studies, members), prices.cache(), capital
 
 
+def test_runs_of_past_years_read_the_prices_of_the_study(inputs):
+    tables, prices, capital = inputs
+    study = BetaStudy(tables, prices=prices, capital=capital)
+    runs = year_end_runs(study)
+    assert set(study.clean.inputFiles()) <= set(runs.clean.inputFiles())
+    ends = runs.clean.groupBy("study_id").agg(F.max("obs_date").alias("last"), F.max("next_date").alias("next"))
+    assert all(r.last == r.next and r.last.year <= r.study_id.year for r in ends.collect())
+
+
 def test_one_plan_equals_a_run_for_each_year_end(inputs):
     tables, prices, capital = inputs
     found = {(r.study_id, r.year, r.approach): r for r in blend_backtest(BetaStudy(tables, prices=prices, capital=capital)).collect()}
