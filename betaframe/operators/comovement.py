@@ -7,6 +7,7 @@ Monday to Sunday, so that any two series can be compared.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -76,6 +77,16 @@ def _correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.n
     return n.astype(np.int64), np.where(varies, np.clip(found, -1.0, 1.0), np.nan)
 
 
+def _correlations_by_row(left: np.ndarray, right: np.ndarray, at_once: int = 128) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """:func:`_correlations` for one row of ``left`` after the other.
+
+    Only ``at_once`` rows are compared at a time: the tables of all pairs of two
+    blocks would take far more memory than the returns themselves.
+    """
+    for start in range(0, len(left), at_once):
+        yield from zip(*_correlations(left[start : start + at_once], right))
+
+
 def _matrix(rows: pd.DataFrame, first: int, weeks: int) -> tuple[np.ndarray, np.ndarray]:
     """Series names in code-point order and their returns as a matrix of series by weeks."""
     rows = rows.sort_values("series", kind="stable").reset_index(drop=True)
@@ -122,13 +133,11 @@ def closest_series(returns: DataFrame, targets: DataFrame, rules: ComovementRule
             first, last = min(w[0] for w in spans), max(w[-1] for w in spans)
             own_names, x = _matrix(own, first, last - first + 1)
             names, y = _matrix(others, first, last - first + 1)
-            n, correlation = _correlations(x, y)
-            usable = (n >= rules.min_weeks) & ~np.isnan(correlation) & (own_names[:, None] != names[None, :])
-            for at, name in enumerate(own_names):
-                picks = np.flatnonzero(usable[at])
+            for name, (n, correlation) in zip(own_names, _correlations_by_row(x, y)):
+                picks = np.flatnonzero((n >= rules.min_weeks) & ~np.isnan(correlation) & (names != name))
                 # Names are in order, so a stable sort leaves ties to the first name.
-                picks = picks[np.argsort(-np.round(correlation[at, picks], 12), kind="stable")][: rules.candidates]
-                found += [(name, names[p], correlation[at, p], n[at, p]) for p in picks]
+                picks = picks[np.argsort(-np.round(correlation[picks], 12), kind="stable")][: rules.candidates]
+                found += [(name, names[p], correlation[p], n[p]) for p in picks]
         return pd.DataFrame(found, columns=["target", "series", "correlation", "n_weeks"])
 
     schema = "target string, series string, correlation double, n_weeks long"

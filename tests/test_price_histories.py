@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -155,3 +156,16 @@ def test_indices_are_ranked_by_how_much_they_explain(spark, histories):
         assert (r.n_weeks, r.beta, r.r_squared) == pytest.approx(expected[r.benchmark])
         assert r.is_used == (r.benchmark == "S28")
     assert [r.r_squared for r in sorted(found, key=lambda r: r.position)] == sorted((r.r_squared for r in found), reverse=True)
+
+
+def test_comparing_two_blocks_takes_little_more_memory_than_their_returns():
+    returns = np.random.default_rng(5).normal(0, 0.02, (1500, 160))
+    tracemalloc.start()
+    try:
+        n_pairs = sum(len(n) for n, _ in M._correlations_by_row(returns, returns))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert n_pairs == 1500 * 1500
+    # One table of all pairs alone takes 18 MB, and the correlation needs several.
+    assert peak < 20 * returns.nbytes
