@@ -21,6 +21,13 @@ def spark():
     yield session
 
 
+@pytest.fixture(scope="module", autouse=True)
+def freed_memory(spark):
+    """Studies keep small relations in memory; those of one module would crowd out the next one's."""
+    yield
+    spark.catalog.clearCache()
+
+
 @pytest.fixture(scope="session")
 def data_root():
     return os.environ["TEST_DATA_DIR"]
