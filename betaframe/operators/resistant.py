@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from betaframe.operators.betas import company_betas
-from betaframe.operators.returns import DATE_KEYS, GROUP_KEYS
+from betaframe.operators.returns import DATE_KEYS, GROUP_KEYS, beside_dates
 from betaframe.params import DEFAULT_PARAMS, BetaParams
 
 # Residuals up to this many deviations count in full (95% efficiency for normal returns).
@@ -104,7 +104,7 @@ def delayed_fits(pairs: DataFrame, returns: DataFrame, reach: int = 2, min_obs:
     """
     size = 2 * reach + 1
     around = market_neighbours(returns, reach).filter(~F.exists("around", lambda r: r.isNull()))
-    rows = pairs.join(around, DATE_KEYS).withColumn("x", F.concat(F.array("mkt_ret"), "around"))
+    rows = beside_dates(pairs, around, "around").withColumn("x", F.concat(F.array("mkt_ret"), "around"))
     x = [F.col("x")[at] for at in range(size)]
     cells = [(i, j) for i in range(size) for j in range(i, size)]
     sums = rows.groupBy(*GROUP_KEYS).agg(

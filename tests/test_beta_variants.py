@@ -1,9 +1,11 @@
 """Breaks, drifting, robust, delayed and redrawn betas against plain versions on invented returns."""
 
 import datetime as dt
+import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from betaframe.operators import dynamics as Y
 from betaframe.operators import intervals as I
@@ -152,6 +154,29 @@ def test_market_returns_that_depend_on_each_other_give_no_beta(spark):
     assert [r.beta for r in V.delayed_fits(pairs, returns).collect()] == [None]
 
 
+@pytest.mark.parametrize("name", ["delayed"])
+def test_observations_stay_where_they_lie(spark, pairs, fits, name):
+    """Observations dealt out by study and weekday meet fits and market returns without another shuffle."""
+    dealt = pairs.repartition("study_id", "weekday")
+    fits = spark.createDataFrame(fits.collect(), fits.schema)  # without the plan of its own shuffles
+    returns = pairs.select("study_id", "horizon", "weekday", "series", "obs_date", "ret", (F.col("series") == "COPY").alias("is_benchmark"))
+    run = {
+        "residuals": lambda: G.ols_residuals(dealt, fits),
+        "robust": lambda: V.robust_fits(dealt, fits),
+        "filtered": lambda: Y.filtered_betas(dealt, fits),
+        "delayed": lambda: V.delayed_fits(dealt, returns.filter("is_benchmark")),
+    }
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = run[name]()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    shuffles = [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+    # The market's own few returns are put in order by sample first.
+    assert shuffles and not [keys for keys in shuffles if "series" in keys or "obs_date" in keys and name != "delayed"]
+
+
 @pytest.fixture(scope="module")
 def valuation(spark, pairs, fits):
     """A study of target STEP with peers PLAIN, WILD and COPY."""
