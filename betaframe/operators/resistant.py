@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from betaframe.operators.betas import company_betas
+from betaframe.operators.regression import with_lines
 from betaframe.operators.returns import DATE_KEYS, GROUP_KEYS, beside_dates
 from betaframe.params import DEFAULT_PARAMS, BetaParams
 
@@ -51,27 +52,23 @@ def huber_slope(ret: np.ndarray, market: np.ndarray, alpha: float, beta: float,
 def robust_fits(pairs: DataFrame, fits: DataFrame) -> DataFrame:
     """Weekday betas under Huber's loss, its scale taken from the median absolute residual of the plain fit.
 
-    One task call holds one stock's returns in a study, at most one per week,
-    weekday and horizon. Where the scale is 0 the plain beta stays.
+    Where the scale is 0 the plain beta stays.
 
     Returns ``study_id, horizon, weekday, series, beta``.
     """
-    plain = fits.select(*GROUP_KEYS, "alpha", "beta")
 
-    def refit(rows: pd.DataFrame) -> pd.DataFrame:
+    @F.pandas_udf("double")
+    def refit(ret: pd.Series, market: pd.Series, alpha: pd.Series, beta: pd.Series) -> pd.Series:
         found = []
-        for (horizon, weekday), own in rows.groupby(["horizon", "weekday"]):
-            ret, market = own["ret"].to_numpy(), own["mkt_ret"].to_numpy()
-            alpha, beta = own["alpha"].iloc[0], own["beta"].iloc[0]
-            if not np.isnan(beta):
-                scale = float(np.median(np.abs(ret - alpha - beta * market))) / MEDIAN_DEVIATION
-                beta = huber_slope(ret, market, alpha, beta, scale) if scale > 0 else beta
-            found.append((own["study_id"].iloc[0], horizon, weekday, own["series"].iloc[0], None if np.isnan(beta) else beta))
-        return pd.DataFrame(found, columns=[*GROUP_KEYS, "beta"])
-
-    schema = "study_id long, horizon int, weekday int, series string, beta double"
-    joined = pairs.select(*GROUP_KEYS, "ret", "mkt_ret").join(plain, GROUP_KEYS)
-    return joined.groupBy("study_id", "series").applyInPandas(refit, schema)
+        for y, x, start, slope in zip(ret, market, alpha, beta):
+            if not np.isnan(slope):
+                scale = float(np.median(np.abs(y - start - slope * x))) / MEDIAN_DEVIATION
+                slope = huber_slope(y, x, start, slope, scale) if scale > 0 else slope
+            found.append(slope)
+        return pd.Series(found, dtype=float)
+
+    beta = F.nanvl(refit("ret", "mkt_ret", "alpha", "beta"), F.lit(None).cast("double"))
+    return with_lines(pairs, fits).select(*GROUP_KEYS, beta.alias("beta"))
 
 
 def robust_betas(pairs: DataFrame, fits: DataFrame, betas: DataFrame, params: BetaParams = DEFAULT_PARAMS) -> DataFrame:
