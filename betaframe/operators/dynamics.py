@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from betaframe.operators.returns import GROUP_KEYS
+from betaframe.operators.regression import with_lines
 
 # A sum of squared residuals below this share of the total counts as an exact fit.
 EXACT = 1e-12
@@ -100,18 +100,19 @@ def filtered_betas(pairs: DataFrame, fits: DataFrame, horizon: int = 10, step_va
 
     Returns ``study_id, weekday, series, obs_date, beta, beta_se``.
     """
-    fitted = fits.filter(F.col("beta").isNotNull()).select(*GROUP_KEYS, "alpha", F.col("beta").alias("slope"))
-    rows = pairs.filter(F.col("horizon") == horizon).join(fitted, GROUP_KEYS)
-
-    def follow(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for _, own in rows.sort_values("obs_date").groupby("weekday", sort=False):
-            ret, market = own["ret"].to_numpy() - own["alpha"].iloc[0], own["mkt_ret"].to_numpy()
-            noise = float(np.mean((ret - own["slope"].iloc[0] * market) ** 2))
-            beta, variance = follow_beta(ret, market, noise, step_variance)
-            error = np.sqrt(variance)
-            found.append(own[["study_id", "weekday", "series", "obs_date"]].assign(beta=beta, beta_se=np.where(error < 1e-6, 0.0, error)))
-        return pd.concat(found)
 
-    schema = "study_id long, weekday int, series string, obs_date date, beta double, beta_se double"
-    return rows.groupBy("study_id", "series").applyInPandas(follow, schema)
+    @F.pandas_udf("beta array<double>, beta_se array<double>")
+    def follow(ret: pd.Series, market: pd.Series, alpha: pd.Series, slope: pd.Series) -> pd.DataFrame:
+        betas, errors = [], []
+        for y, x, start, line in zip(ret, market, alpha, slope):
+            y = y - start
+            beta, variance = follow_beta(y, x, float(np.mean((y - line * x) ** 2)), step_variance)
+            error = np.sqrt(variance)
+            betas.append(beta)
+            errors.append(np.where(error < 1e-6, 0.0, error))
+        return pd.DataFrame({"beta": betas, "beta_se": errors})
+
+    lined = with_lines(pairs.filter(F.col("horizon") == horizon), fits).filter(F.col("beta").isNotNull())
+    followed = lined.select("study_id", "weekday", "series", "dates", follow("ret", "mkt_ret", "alpha", "beta").alias("f"))
+    at_dates = F.inline(F.arrays_zip("dates", "f.beta", "f.beta_se"))
+    return followed.select("study_id", "weekday", "series", at_dates.alias("obs_date", "beta", "beta_se"))

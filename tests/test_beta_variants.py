@@ -154,7 +154,7 @@ def test_market_returns_that_depend_on_each_other_give_no_beta(spark):
     assert [r.beta for r in V.delayed_fits(pairs, returns).collect()] == [None]
 
 
-@pytest.mark.parametrize("name", ["residuals", "robust", "delayed"])
+@pytest.mark.parametrize("name", ["residuals", "robust", "filtered", "delayed"])
 def test_observations_stay_where_they_lie(spark, pairs, fits, name):
     """Observations dealt out by study and weekday meet fits and market returns without another shuffle."""
     dealt = pairs.repartition("study_id", "weekday")
