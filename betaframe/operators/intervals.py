@@ -8,13 +8,17 @@ market stays together, and the whole valuation is repeated on it.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from betaframe.functions.joins import broadcast_bounded
+from betaframe.functions.slots import week_number
 from betaframe.operators.comparables import relever_ratio
+from betaframe.operators.returns import gathered
 from betaframe.params import DEFAULT_PARAMS, BetaParams
 
 
@@ -28,10 +32,12 @@ class IntervalRules:
     seed: int = 20
 
 
+@lru_cache(maxsize=1)
 def week_draws(study_id: int, weeks: int, rules: IntervalRules) -> np.ndarray:
     """How often each replicate draws each week of a study: (replicates, weeks).
 
     Depends on the study and the rules alone, never on how rows are spread.
+    The stocks of a study follow each other in a task, so the last draws are kept.
     """
     rng = np.random.default_rng([rules.seed, study_id & (1 << 64) - 1])
     starts = rng.integers(0, weeks, (rules.replicates, -(-weeks // rules.block_weeks)))
@@ -40,10 +46,21 @@ def week_draws(study_id: int, weeks: int, rules: IntervalRules) -> np.ndarray:
     return np.bincount(drawn.ravel(), minlength=rules.replicates * weeks).reshape(rules.replicates, weeks).astype(float)
 
 
-def weighted_slopes(ret: np.ndarray, market: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """The least-squares slope under each row of ``weights``; NaN where the market does not vary."""
-    x, y = market - market.mean(), ret - ret.mean()
-    total, sum_x, sum_y, xx, xy = (weights @ column for column in (np.ones(len(x)), x, y, x * x, x * y))
+def weighted_slopes(weeks: list, ret: list, market: list, weights: np.ndarray) -> np.ndarray:
+    """The least-squares slope of each regression under each row of ``weights``, which has a column per week.
+
+    A regression is given by the weeks of its observations and their returns.
+    The sums of all regressions under all rows are one matrix product. NaN
+    where the market does not vary.
+
+    Returns (rows of ``weights``, regressions).
+    """
+    terms = np.zeros((5, weights.shape[1], len(weeks)))
+    for k, (at, y, x) in enumerate(zip(weeks, ret, market)):
+        x, y = x - x.mean(), y - y.mean()
+        for term, values in zip(terms, (np.ones(len(x)), x, y, x * x, x * y)):
+            np.add.at(term[:, k], at, values)
+    total, sum_x, sum_y, xx, xy = (weights @ term for term in terms)
     safe = np.maximum(total, 1.0)
     spread = xx - sum_x * sum_x / safe
     varies = spread > 1e-12 * xx
@@ -55,26 +72,28 @@ def replicated_betas(pairs: DataFrame, params: BetaParams = DEFAULT_PARAMS, rule
 
     One call holds one stock's returns in a study: at most one per week,
     weekday and horizon. A replicate is a row of weights, so all replicates of
-    a regression are one matrix product.
+    all its regressions are a few matrix products.
 
     Returns ``study_id, series, draws``.
     """
-    week = F.floor(F.datediff("obs_date", F.lit("1970-01-05").cast("date")) / 7)
-    span = pairs.groupBy("study_id").agg(F.min(week).alias("first_week"), (F.max(week) - F.min(week) + 1).alias("weeks"))
-    rows = pairs.select("study_id", "series", "horizon", "weekday", "ret", "mkt_ret", week.alias("week")).join(span, "study_id")
+    week = week_number("obs_date")
+    span = pairs.groupBy("study_id").agg(F.min(week).alias("first_week"), (F.max(week) - F.min(week) + 1).alias("weeks")).checkpoint()
+    rows = (
+        gathered(pairs)
+        .select("study_id", "series", "horizon", "ret", "mkt_ret", F.transform("dates", week_number).alias("week"))
+        .join(broadcast_bounded(span, span.count()), "study_id")
+    )
 
     def replicate(rows: pd.DataFrame) -> pd.DataFrame:
         study_id = int(rows["study_id"].iloc[0])
         draws = week_draws(study_id, int(rows["weeks"].iloc[0]), rules)
+        at = [weeks - first for weeks, first in zip(rows["week"], rows["first_week"])]
+        slopes = weighted_slopes(at, list(rows["ret"]), list(rows["mkt_ret"]), draws)
         weighted = np.zeros(rules.replicates)
         for horizon, share in params.horizon_weights:
-            total, count = np.zeros(rules.replicates), np.zeros(rules.replicates)
-            for _, own in rows[rows["horizon"] == horizon].groupby("weekday"):
-                at = (own["week"] - own["first_week"]).to_numpy(int)
-                slopes = weighted_slopes(own["ret"].to_numpy(), own["mkt_ret"].to_numpy(), draws[:, at])
-                total += np.nan_to_num(slopes)
-                count += ~np.isnan(slopes)
-            weighted += share * np.where(count > 0, total / np.maximum(count, 1), np.nan)
+            own = slopes[:, (rows["horizon"] == horizon).to_numpy()]
+            count = (~np.isnan(own)).sum(axis=1)
+            weighted += share * np.where(count > 0, np.nansum(own, axis=1) / np.maximum(count, 1), np.nan)
         return pd.DataFrame({"study_id": [study_id], "series": [rows["series"].iloc[0]], "draws": [weighted]})
 
     return rows.groupBy("study_id", "series").applyInPandas(replicate, "study_id long, series string, draws array<double>")

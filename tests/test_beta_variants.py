@@ -177,6 +177,17 @@ def test_observations_stay_where_they_lie(spark, pairs, fits, name):
     assert shuffles and not [keys for keys in shuffles if "series" in keys or "obs_date" in keys and name != "delayed"]
 
 
+def test_slopes_of_all_regressions_at_once(market, stocks):
+    weights = np.random.default_rng(6).integers(0, 3, (4, 120)).astype(float)
+    weeks_of = [np.arange(120), np.arange(40, 120)]
+    ret = [stocks["PLAIN"], stocks["WILD"][40:]]
+    found = I.weighted_slopes(weeks_of, ret, [market, market[40:]], weights)
+    for row, draws in zip(found, weights):
+        for slope, at, y in zip(row, weeks_of, ret):
+            times = draws[at].astype(int)
+            assert slope == pytest.approx(np.polyfit(np.repeat(market[at], times), np.repeat(y, times), 1)[0], rel=1e-9)
+
+
 @pytest.fixture(scope="module")
 def valuation(spark, pairs, fits):
     """A study of target STEP with peers PLAIN, WILD and COPY."""
