@@ -11,7 +11,7 @@ from betaframe.operators import dynamics as Y
 from betaframe.operators import intervals as I
 from betaframe.operators import regression as G
 from betaframe.operators import resistant as V
-from betaframe.operators.betas import company_betas
+from betaframe.operators.betas import company_betas, window_moments
 
 MONDAY = dt.date(2015, 1, 5)
 PAIRS = "study_id long, horizon int, weekday int, series string, obs_date date, ret double, mkt_ret double"
@@ -188,6 +188,19 @@ def test_slopes_of_all_regressions_at_once(market, stocks):
             assert slope == pytest.approx(np.polyfit(np.repeat(market[at], times), np.repeat(y, times), 1)[0], rel=1e-9)
 
 
+def test_window_moments_leave_out_missing_weeks_and_keep_exact_zeros(market, stocks):
+    x, y = market[:60].copy(), stocks["PLAIN"][:60].copy()
+    x[[3, 30]] = y[[3, 30]] = np.nan
+    y[31:50] = 0.1
+    n, sxx, sxy, syy = window_moments(y, x, 10)
+    for end in range(60):
+        own = [(a, b) for a, b in zip(x[max(0, end - 9) : end + 1], y[max(0, end - 9) : end + 1]) if not np.isnan(a)]
+        a, b = np.array(own).T
+        a, b = a - a.mean(), b - b.mean()
+        assert (n[end], sxx[end], sxy[end], syy[end]) == pytest.approx((len(own), a @ a, a @ b, b @ b), rel=1e-9, abs=1e-16)
+    assert syy[45] == 0
+
+
 @pytest.fixture(scope="module")
 def valuation(spark, pairs, fits):
     """A study of target STEP with peers PLAIN, WILD and COPY."""
